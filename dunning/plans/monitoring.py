@@ -49,13 +49,17 @@ def response_map_duplicates(response_map: DataFrame) -> DataFrame:
 
 def segment_risk_drift(segment_risk: DataFrame, extract: DataFrame, old_month: str,
                        new_month: str) -> DataFrame:
-    """Segments whose set of risk values differs between two months, with affected lines."""
+    """Segments whose set of risk values differs between two months, with affected lines.
+
+    A listed segment whose risk is missing has the set {NULL}, which differs from
+    not being listed at all.
+    """
     def month(m: str, name: str) -> DataFrame:
         return (month_risk(segment_risk, m).groupBy("segment")
-                .agg(F.array_sort(F.collect_set("risk")).alias(f"_{name}_set"),
+                .agg(F.array_sort(F.collect_set(F.struct("risk"))).alias(f"_{name}_set"),
                      F.min("risk").alias(f"{name}_risk")))
     both = month(old_month, "old").join(month(new_month, "new"), "segment", "full")
-    empty = F.array().cast("array<string>")
+    empty = F.array().cast("array<struct<risk:string>>")
     changed = both.where(~F.coalesce(F.col("_old_set"), empty).eqNullSafe(
         F.coalesce(F.col("_new_set"), empty)))
     lines = extract.groupBy("segment").agg(F.count(F.lit(1)).alias("lines"))
