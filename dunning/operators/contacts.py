@@ -46,15 +46,24 @@ def dedup_contacts(log: DataFrame) -> DataFrame:
     return log.select(*C.CONTACT_COLUMNS).distinct()
 
 
+def prepare_response_map(response_map: DataFrame) -> DataFrame:
+    """The map's join columns, marked for broadcast once its size has been checked."""
+    return bounded_broadcast(
+        response_map.select(F.col("response").alias("_map_response"), *MAP_COLUMNS))
+
+
+def score_with(contacts: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Score contacts with a map from :func:`prepare_response_map`."""
+    return (contacts.join(mapping, contacts["response"] == mapping["_map_response"], "left")
+            .drop("_map_response"))
+
+
 def score_contacts(contacts: DataFrame, response_map: DataFrame) -> DataFrame:
     """Add rank and outcome flags by exact response text; unmatched rows keep NULLs.
 
     A response listed twice in the map repeats the contact, once per entry.
     """
-    mapping = bounded_broadcast(response_map.select(
-        F.col("response").alias("_map_response"), *MAP_COLUMNS))
-    return (contacts.join(mapping, contacts["response"] == mapping["_map_response"], "left")
-            .drop("_map_response"))
+    return score_with(contacts, prepare_response_map(response_map))
 
 
 def with_contact_keys(scored: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from ..sources import selection as S
 from ..sources import tables as T
 from ..sources.publish import publish_report, read_reports
 from ..sources.state import VersionedTable
+from ..streaming import feeds
 from . import monitoring as M
 from .cohort import RegistryStore, backfill_registry, registry_growth, update_cohort
 from .contact_summary import scored_contacts as _scored, summarise_contacts
@@ -422,3 +423,48 @@ def qa_sample_per_assignee(spark: SparkSession, root: str, k: int = 5, seed: int
                            ) -> DataFrame:
     return M.sample_per_group(_report(Inputs(spark, root)), "assignee", k, seed,
                               ["member_id", "assignee", "campaign", "work_priority"])
+
+
+# --- streams and incremental maintenance ---------------------------------------
+
+def _schema(i: Inputs, name: str):
+    return getattr(i, name).schema
+
+
+def contact_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the contact log and emit each distinct contact once."""
+    i = Inputs(spark, root)
+    return feeds.stream_dedup(spark, T.table_path(root, T.CONTACT_LOG),
+                              _schema(i, T.CONTACT_LOG), T.new_work_dir(spark, "contact_dedup"))
+
+
+def contact_stream_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the contact log into a per-debtor summary kept in versioned state."""
+    i = Inputs(spark, root)
+    return feeds.stream_contact_summary(
+        spark, T.table_path(root, T.CONTACT_LOG), _schema(i, T.CONTACT_LOG), i.response_map,
+        T.new_work_dir(spark, "contact_stream_summary"), CFG.as_of)
+
+
+def contacts_per_day_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the contact log into distinct contacts per day and channel, late rows aside."""
+    i = Inputs(spark, root)
+    return feeds.stream_daily_counts(spark, T.table_path(root, T.CONTACT_LOG),
+                                     _schema(i, T.CONTACT_LOG),
+                                     T.new_work_dir(spark, "contacts_per_day"))
+
+
+def registry_stream_update(spark: SparkSession, root: str) -> DataFrame:
+    """Stream extract files into the first-seen registry, one commit per batch."""
+    i = Inputs(spark, root)
+    return feeds.stream_registry(spark, T.table_path(root, T.ACCOUNT_SNAPSHOTS),
+                                 _schema(i, T.ACCOUNT_SNAPSHOTS), i.overdue_registry,
+                                 T.new_work_dir(spark, "registry_stream"))
+
+
+def contact_summary_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the log into a stored summary one load day at a time."""
+    i = Inputs(spark, root)
+    return feeds.summary_by_load_day(spark, i.contact_log, i.response_map,
+                                     T.new_work_dir(spark, "contact_summary_incremental"),
+                                     CFG.as_of)

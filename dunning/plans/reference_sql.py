@@ -469,6 +469,32 @@ SELECT d.snapshot_date, count(a.snapshot_date) AS rows_added,
 FROM (SELECT DISTINCT snapshot_date FROM account_snapshots) d
 LEFT JOIN added a ON a.snapshot_date = d.snapshot_date GROUP BY d.snapshot_date""")
 
+CONTACT_STREAM_DEDUP = f"""
+SELECT {CONTACT_COLS}, min(loaded_at) AS first_loaded_at FROM contact_log GROUP BY ALL"""
+CONTACTS_PER_DAY_STREAM = f"""
+WITH firsts AS (
+  SELECT {CONTACT_COLS}, min(loaded_at) AS first_loaded_at FROM contact_log GROUP BY ALL),
+dated AS (SELECT *, {day_sql('contact_date')} AS contact_day FROM firsts)
+SELECT contact_day, channel, count(*) AS contacts FROM dated
+WHERE contact_day IS NOT NULL
+  AND first_loaded_at <= CAST(contact_day AS TIMESTAMP) + INTERVAL 11 DAY
+GROUP BY ALL"""
+REGISTRY_STREAM_UPDATE = f"""
+WITH files AS (
+  SELECT extract_name, max(extracted_at) AS t FROM account_snapshots
+  WHERE lower(extract_name) LIKE '%.xlsx' AND NOT starts_with(extract_name, '~$')
+  GROUP BY extract_name),
+cands AS (
+  SELECT s.*, f.t FROM account_snapshots s JOIN files f USING (extract_name)
+  WHERE client_type IN ({_quote(C.CLIENT_TYPES)}) AND campaign = 'MORA 0 CR'
+    AND portfolio_type = 'M' AND age_today > 0),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY member_id ORDER BY t, extract_name) AS r FROM cands)
+SELECT {ACCOUNT_COLS} FROM overdue_registry
+UNION ALL
+SELECT {ACCOUNT_COLS} FROM ranked c WHERE r = 1 AND NOT EXISTS (
+  SELECT 1 FROM overdue_registry g WHERE g.member_id IS NOT DISTINCT FROM c.member_id)"""
+
 # name of the job -> its reference SQL
 BY_JOB = {
     "newly_overdue_candidates": NEWLY_OVERDUE_CANDIDATES,
@@ -530,4 +556,9 @@ BY_JOB = {
     "daily_ageing_trend": DAILY_AGEING_TREND,
     "registry_backfill": REGISTRY_BACKFILL,
     "registry_growth_by_day": REGISTRY_GROWTH_BY_DAY,
+    "contact_stream_dedup": CONTACT_STREAM_DEDUP,
+    "contact_stream_summary": CONTACT_SUMMARY,
+    "contact_summary_incremental": CONTACT_SUMMARY,
+    "contacts_per_day_stream": CONTACTS_PER_DAY_STREAM,
+    "registry_stream_update": REGISTRY_STREAM_UPDATE,
 }

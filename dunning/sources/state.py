@@ -52,6 +52,10 @@ class VersionedTable:
                     break
         return found
 
+    def committed(self) -> dict[str, str]:
+        """Committed labels and their folders."""
+        return self._committed_attempts()
+
     def versions(self) -> list[str]:
         """Labels of the committed versions, oldest first."""
         return sorted(self._committed_attempts())
@@ -61,11 +65,15 @@ class VersionedTable:
         labels = [v for v in self.versions() if before is None or v < before]
         return labels[-1] if labels else None
 
-    def read(self, label: str) -> DataFrame:
+    def path(self, label: str) -> str:
+        """Folder of the committed version ``label``."""
         attempts = self._committed_attempts()
         if label not in attempts:
             raise KeyError(f"no committed version {label!r} under {self.root}")
-        return self.spark.read.parquet(attempts[label])
+        return attempts[label]
+
+    def read(self, label: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(label))
 
     def commit(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` as version ``label`` unless it is already committed; return it re-read.
