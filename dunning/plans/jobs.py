@@ -26,6 +26,7 @@ from ..sources.publish import publish_report, read_reports
 from ..sources.state import VersionedTable
 from ..streaming import feeds
 from . import monitoring as M
+from . import risk_model
 from .cohort import RegistryStore, backfill_registry, registry_growth, update_cohort
 from .contact_summary import scored_contacts as _scored, summarise_contacts
 from .daily_report import REPORT_COLUMNS, ReportInputs, build_report, run_daily_report
@@ -468,3 +469,12 @@ def contact_summary_incremental(spark: SparkSession, root: str) -> DataFrame:
     return feeds.summary_by_load_day(spark, i.contact_log, i.response_map,
                                      T.new_work_dir(spark, "contact_summary_incremental"),
                                      CFG.as_of)
+
+
+# --- learned risk -----------------------------------------------------------------
+
+def deterioration_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the next-day deterioration model on all extract days; score the latest day."""
+    i = Inputs(spark, root)
+    return risk_model.fit_and_score(
+        spark, i.account_snapshots, _scored(i.contact_log, i.response_map)).scores
