@@ -9,32 +9,39 @@ broadcast or split when a key is skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 100_000
+# Largest lookup, in bytes as planned, that is shipped whole to every task.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def planned_size(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` in bytes, without running a job.
+
+    For file scans it is the size on disk scaled by the compression factor, and
+    filters and projections never raise it, so it bounds the data from above.
+    """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _null_safe(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> Column:
-    return left[left_key].eqNullSafe(right[right_key])
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its planned size is at most ``max_bytes``.
+
+    Larger inputs are left to an ordinary shuffle join.
+    """
+    return F.broadcast(df) if planned_size(df) <= max_bytes else df
 
 
 def lookup(df: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None,
-           null_safe: bool = True, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+           null_safe: bool = True, max_broadcast_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Left join adding every column of ``dim``; duplicate dimension keys repeat the row.
 
     The dimension's key column is dropped from the result.
     """
     dim_key = dim_key or key
     tmp = "_lookup_key"
-    right = bounded_broadcast(dim.withColumnRenamed(dim_key, tmp), max_broadcast_rows)
+    right = bounded_broadcast(dim.withColumnRenamed(dim_key, tmp), max_broadcast_bytes)
     cond = df[key].eqNullSafe(right[tmp]) if null_safe else df[key] == right[tmp]
     return df.join(right, cond, "left").drop(tmp)
 
