@@ -70,9 +70,11 @@ class StreamDedup:
         return self.spark.read.parquet(*paths).select(*C.CONTACT_COLUMNS, "first_loaded_at")
 
 
-def stream_dedup(spark: SparkSession, log_path: str, schema: StructType, root: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, log_path: str, schema: StructType, root: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     job = StreamDedup(spark, f"{root}/state")
-    run_to_end(file_feed(spark, log_path, schema), job.handle, f"{root}/checkpoint")
+    run_to_end(file_feed(spark, log_path, schema, max_files_per_trigger), job.handle,
+               f"{root}/checkpoint")
     return job.emitted()
 
 
@@ -122,9 +124,11 @@ class DailyContactCounts:
 
 
 def stream_daily_counts(spark: SparkSession, log_path: str, schema: StructType, root: str,
-                        lateness: _dt.timedelta = _dt.timedelta(days=10)) -> DataFrame:
+                        lateness: _dt.timedelta = _dt.timedelta(days=10),
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     job = DailyContactCounts(spark, f"{root}/state", lateness)
-    run_to_end(file_feed(spark, log_path, schema), job.handle, f"{root}/checkpoint")
+    run_to_end(file_feed(spark, log_path, schema, max_files_per_trigger), job.handle,
+               f"{root}/checkpoint")
     return job.result()
 
 
@@ -132,9 +136,10 @@ def stream_daily_counts(spark: SparkSession, log_path: str, schema: StructType,
 
 def stream_contact_summary(spark: SparkSession, log_path: str, schema: StructType,
                            response_map: DataFrame, root: str,
-                           as_of: _dt.date = C.DEFAULT_CONFIG.as_of) -> DataFrame:
+                           as_of: _dt.date = C.DEFAULT_CONFIG.as_of,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     state = IncrementalContactSummary(spark, f"{root}/state", response_map)
-    run_to_end(file_feed(spark, log_path, schema),
+    run_to_end(file_feed(spark, log_path, schema, max_files_per_trigger),
                lambda batch, batch_id: state.apply(batch, _label(batch_id)),
                f"{root}/checkpoint")
     return state.current(as_of)
@@ -197,9 +202,11 @@ class RegistryFeed:
 
 
 def stream_registry(spark: SparkSession, snapshots_path: str, schema: StructType,
-                    seed: DataFrame, root: str) -> DataFrame:
+                    seed: DataFrame, root: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     feed = RegistryFeed(spark, f"{root}/registry", seed)
-    run_to_end(file_feed(spark, snapshots_path, schema), feed.handle, f"{root}/checkpoint")
+    run_to_end(file_feed(spark, snapshots_path, schema, max_files_per_trigger), feed.handle,
+               f"{root}/checkpoint")
     return feed.current()
 
 
