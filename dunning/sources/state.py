@@ -33,8 +33,15 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[str, str] | None = None
 
     def _committed_attempts(self) -> dict[str, str]:
+        # One writer per table is assumed: the listing is kept until this object commits.
+        if self._known is None:
+            self._known = self._list_committed()
+        return dict(self._known)
+
+    def _list_committed(self) -> dict[str, str]:
         fs, root = _fs(self.spark, self.root)
         if not fs.exists(root):
             return {}
@@ -84,4 +91,5 @@ class VersionedTable:
         if label not in self._committed_attempts():
             path = f"{self.root}/v={label}/{uuid.uuid4().hex}"
             df.write.parquet(path)
+            self._known = None
         return self.read(label)
