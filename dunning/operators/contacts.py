@@ -41,11 +41,29 @@ BEST_CONTACT_PAYLOAD = (
 )
 
 
+# Columns the per-debtor summary reads; the rest only tell distinct records apart.
+SUMMARY_INPUT_COLUMNS = ("debtor_id", "contact_date", "promise_date", "response", "action",
+                         "nonpayment_reason")
+
+
 def dedup_contacts(log: DataFrame) -> DataFrame:
     """Distinct contact records over the nine text columns; load time plays no part."""
     return log.select(*C.CONTACT_COLUMNS).distinct()
 
 
+def dedup_for_summary(log: DataFrame) -> DataFrame:
+    """The summary's six columns of each distinct contact record, one row per record.
+
+    The remaining text columns (agent, channel and free-text notes of up to
+    thousands of characters) only decide which records are distinct, so they
+    enter the shuffle as one SHA-256 digest instead of as text.
+    """
+    rest = [c for c in C.CONTACT_COLUMNS if c not in SUMMARY_INPUT_COLUMNS]
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in rest])), 256)
+    return (log.select(*SUMMARY_INPUT_COLUMNS, digest.alias("_rest"))
+            .distinct().drop("_rest"))
+
+
 def prepare_response_map(response_map: DataFrame) -> DataFrame:
     """The map's join columns, marked for broadcast once its size has been checked."""
     return bounded_broadcast(

@@ -7,7 +7,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 
 from .. import config as C
-from ..operators.contacts import contact_summary, dedup_contacts, score_contacts
+from ..operators.contacts import (
+    contact_summary, dedup_contacts, dedup_for_summary, score_contacts,
+)
 
 
 def scored_contacts(log: DataFrame, response_map: DataFrame) -> DataFrame:
@@ -19,4 +21,5 @@ def summarise_contacts(log: DataFrame, response_map: DataFrame,
                        as_of: _dt.date = C.DEFAULT_CONFIG.as_of,
                        skip_null_dates: bool = False) -> DataFrame:
     """Deduplicate, score and reduce the log: one row per member id."""
-    return contact_summary(scored_contacts(log, response_map), as_of, skip_null_dates)
+    return contact_summary(score_contacts(dedup_for_summary(log), response_map), as_of,
+                           skip_null_dates)

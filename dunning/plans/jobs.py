@@ -77,6 +77,11 @@ def _report(i: Inputs, cfg: ReportConfig = CFG) -> DataFrame:
         profiles=S.latest_profiles(i.member_profiles)), cfg)
 
 
+def _scored_slim(i: Inputs) -> DataFrame:
+    """Scored distinct contacts with only the columns the per-debtor views read."""
+    return K.score_contacts(K.dedup_for_summary(i.contact_log), i.response_map)
+
+
 def _count_by(df: DataFrame, *keys) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
@@ -209,7 +214,7 @@ def promise_status(spark: SparkSession, root: str) -> DataFrame:
 
 def best_contact_per_debtor(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    keyed = K.with_contact_keys(_scored(i.contact_log, i.response_map))
+    keyed = K.with_contact_keys(_scored_slim(i))
     return first_per_key(keyed, "member_id", K.BEST_CONTACT_ORDER, (
         "contact_date", "promise_date", "response", "action", "nonpayment_reason",
         "response_rank"))
@@ -221,7 +226,7 @@ def debtor_last_contact(spark: SparkSession, root: str) -> DataFrame:
 
 def debtor_contact_count(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    keyed = K.with_contact_keys(_scored(i.contact_log, i.response_map))
+    keyed = K.with_contact_keys(_scored_slim(i))
     return keyed.groupBy("member_id").agg(F.count(F.lit(1)).alias("contact_count"))
 
 
@@ -267,8 +272,7 @@ def top_contacted_debtors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_response_mix(spark: SparkSession, root: str) -> DataFrame:
-    i = Inputs(spark, root)
-    return M.weekly_response_mix(_scored(i.contact_log, i.response_map))
+    return M.weekly_response_mix(_scored_slim(Inputs(spark, root)))
 
 
 def distinct_debtors_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -476,5 +480,4 @@ def contact_summary_incremental(spark: SparkSession, root: str) -> DataFrame:
 def deterioration_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit the next-day deterioration model on all extract days; score the latest day."""
     i = Inputs(spark, root)
-    return risk_model.fit_and_score(
-        spark, i.account_snapshots, _scored(i.contact_log, i.response_map)).scores
+    return risk_model.fit_and_score(spark, i.account_snapshots, _scored_slim(i)).scores
