@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions import rules
+from ..functions.digest import row_digest
 from ..functions.logic import fill_blank
 from ..functions.text import member_id, parse_day
 from .grouping import asc, best_row, desc, max_unless_null, payload_columns
@@ -56,11 +57,10 @@ def dedup_for_summary(log: DataFrame) -> DataFrame:
 
     The remaining text columns (agent, channel and free-text notes of up to
     thousands of characters) only decide which records are distinct, so they
-    enter the shuffle as one SHA-256 digest instead of as text.
+    enter the shuffle as one 128-bit digest instead of as text.
     """
     rest = [c for c in C.CONTACT_COLUMNS if c not in SUMMARY_INPUT_COLUMNS]
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in rest])), 256)
-    return (log.select(*SUMMARY_INPUT_COLUMNS, digest.alias("_rest"))
+    return (log.select(*SUMMARY_INPUT_COLUMNS, row_digest(rest).alias("_rest"))
             .distinct().drop("_rest"))
 
 

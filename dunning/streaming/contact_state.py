@@ -2,8 +2,8 @@
 
 Two pieces of state make the per-debtor summary maintainable batch by batch:
 
-* the set of contacts already seen, kept as a 256-bit digest of the nine text
-  columns (notes can be thousands of characters, the digest is 32 bytes), so a
+* the set of contacts already seen, kept as a 128-bit digest of the nine text
+  columns (notes can be thousands of characters, the digest is 16 bytes), so a
   repeated or re-sent row is recognised however late it comes back;
 * a mergeable per-member aggregate: the contact count, whether any contact was
   undated, the latest day, and the best contact as an ordering struct. Two such
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions import rules
+from ..functions.digest import row_digest
 from ..operators.contacts import (
     BEST_CONTACT_ORDER, BEST_CONTACT_PAYLOAD, SUMMARY_COLUMNS, prepare_response_map, score_with,
     with_contact_keys,
@@ -35,14 +36,14 @@ DIGEST = "contact_digest"
 
 
 def contact_digest(cols=C.CONTACT_COLUMNS) -> Column:
-    """SHA-256 of the contact's text columns; NULL and empty text digest differently."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    """128-bit digest of the contact's text columns; NULL and empty text digest differently."""
+    return row_digest(cols)
 
 
 def first_copies(batch: DataFrame) -> DataFrame:
     """One row per distinct contact of a batch, with the earliest load time.
 
-    Grouped by the 32-byte digest only: rows with one digest are equal on every
+    Grouped by the 16-byte digest only: rows with one digest are equal on every
     text column, so any of them stands for all.
     """
     return (batch.withColumn(DIGEST, contact_digest())

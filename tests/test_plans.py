@@ -40,3 +40,10 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     narrow = jobs.contact_load_lag(spark, f"{data_dir}/sf0.001")
     plan = narrow._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<contact_date:string,channel:string,loaded_at:timestamp_ntz>" in plan
+
+
+def test_per_group_sample_limits_before_the_shuffle(spark, data_dir):
+    from dunning.plans.monitoring import sample_per_group
+    df = read_table(spark, f"{data_dir}/sf0.001", "account_snapshots")
+    text = _plan(sample_per_group(df, "assignee", 5, 7, ["member_id", "assignee"]))
+    assert "WindowGroupLimit" in text and "Partial" in text
