@@ -87,3 +87,9 @@ def first_per_key(df: DataFrame, key: Sequence[str] | str, order: Sequence[SortK
 def max_unless_null(c: Column) -> Column:
     """Aggregate: the group's maximum, or NULL when any row of the group is NULL."""
     return F.when(F.count(c) == F.count(F.lit(1)), F.max(c))
+
+
+def latest_per_key(df: DataFrame, key: Sequence[str] | str, column: str,
+                   payload: Sequence[str] = ()) -> DataFrame:
+    """One row per key with the latest ``column`` (NULL last) and that row's payload."""
+    return first_per_key(df, key, [desc(column)], [column, *payload])

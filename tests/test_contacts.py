@@ -72,3 +72,12 @@ def test_heavy_debtor_counts_add_up(spark):
     got = _summary(spark, rows)
     assert got[79512346].contact_count == 3000 and sum(r.contact_count for r in got.values()) == 3050
     assert got[79512346].last_contact_date == dt.date(2025, 6, 28)
+
+
+def test_latest_per_key_keeps_payload_of_latest_row(spark):
+    from dunning.operators.grouping import latest_per_key
+    df = spark.createDataFrame(
+        [(1, dt.date(2025, 1, 1), "a"), (1, dt.date(2025, 3, 1), "b"), (1, None, "c"),
+         (2, None, "d")], "k int, d date, p string")
+    got = {r.k: (r.d, r.p) for r in latest_per_key(df, "k", "d", ["p"]).collect()}
+    assert got == {1: (dt.date(2025, 3, 1), "b"), 2: (None, "d")}
