@@ -184,6 +184,16 @@ def small_balance(spark: SparkSession, root: str) -> DataFrame:
                           .alias("small_balance"), "n")
 
 
+def unknown_cutoff_days(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return M.unknown_cutoff_days(_eligible(i), i.cutoff_calendar)
+
+
+def unmatched_segments(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return M.unmatched_segments(_eligible(i), i.segment_risk, CFG.month)
+
+
 # --- contacts -----------------------------------------------------------------
 
 def contact_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..config import ReportConfig
-from ..functions.text import member_id, parse_day
+from ..functions.text import cutoff_day, member_id, parse_day
 from ..operators.portfolio import add_ageing, add_cutoff, eligible_lines, month_risk
 from ..sources.selection import daily_extracts
 
@@ -301,3 +301,22 @@ def sample_per_group(df: DataFrame, group: str, k: int, seed: int,
             .where(F.col("_n") <= k)
             .select(*columns))
 
+
+
+def unknown_cutoff_days(eligible: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Cut-off days of eligible lines with no calendar row (NULL day included), whose
+    lines therefore get no due-date judgement: lines and distinct members per day."""
+    days = eligible.withColumn("cutoff_day", cutoff_day(F.col("cutoff_text")))
+    known = calendar.select(F.col("cutoff_day").alias("_known")).distinct()
+    missing = days.join(known, days["cutoff_day"].eqNullSafe(known["_known"]), "left_anti")
+    return missing.groupBy("cutoff_day").agg(F.count(F.lit(1)).alias("lines"),
+                                             F.countDistinct("member_id").alias("members"))
+
+
+def unmatched_segments(eligible: DataFrame, segment_risk: DataFrame, month: str) -> DataFrame:
+    """Segments of eligible lines that the month's risk matrix does not list (exact text,
+    NULL included), which the worklist silently treats as low risk."""
+    listed = month_risk(segment_risk, month).select(F.col("segment").alias("_listed")).distinct()
+    missing = eligible.join(listed, eligible["segment"] == listed["_listed"], "left_anti")
+    return missing.groupBy("segment").agg(F.count(F.lit(1)).alias("lines"),
+                                          F.countDistinct("member_id").alias("members"))

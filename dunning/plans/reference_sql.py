@@ -495,6 +495,17 @@ UNION ALL
 SELECT {ACCOUNT_COLS} FROM ranked c WHERE r = 1 AND NOT EXISTS (
   SELECT 1 FROM overdue_registry g WHERE g.member_id IS NOT DISTINCT FROM c.member_id)"""
 
+UNKNOWN_CUTOFF_DAYS = _q("""
+SELECT cutoff_day, count(*) AS lines, count(DISTINCT member_id) AS members
+FROM classified c WHERE NOT EXISTS (
+  SELECT 1 FROM cutoff_calendar k WHERE k.cutoff_day IS NOT DISTINCT FROM c.cutoff_day)
+GROUP BY cutoff_day""")
+UNMATCHED_SEGMENTS = _q(f"""
+SELECT segment, count(*) AS lines, count(DISTINCT member_id) AS members
+FROM eligible e WHERE NOT EXISTS (
+  SELECT 1 FROM segment_risk r WHERE r.valid_month = '{AS_OF[:7]}' AND r.segment = e.segment)
+GROUP BY segment""")
+
 # name of the job -> its reference SQL
 BY_JOB = {
     "newly_overdue_candidates": NEWLY_OVERDUE_CANDIDATES,
@@ -561,4 +572,6 @@ BY_JOB = {
     "contact_summary_incremental": CONTACT_SUMMARY,
     "contacts_per_day_stream": CONTACTS_PER_DAY_STREAM,
     "registry_stream_update": REGISTRY_STREAM_UPDATE,
+    "unknown_cutoff_days": UNKNOWN_CUTOFF_DAYS,
+    "unmatched_segments": UNMATCHED_SEGMENTS,
 }
