@@ -128,6 +128,7 @@ class ReportConfig:
     recent_days: int = 4
     small_balance_limit: Decimal = Decimal("3000")
     skip_null_dates: bool = False
+    require_unique_responses: bool = False
     client_types: tuple[str, ...] = CLIENT_TYPES
     member_statuses: tuple[str, ...] = MEMBER_STATUSES
     worklist_campaigns: tuple[str, ...] = WORKLIST_CAMPAIGNS

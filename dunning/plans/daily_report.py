@@ -25,6 +25,7 @@ from ..sources.selection import latest_extract, latest_profiles, latest_rosters
 from ..sources.state import VersionedTable
 from .cohort import RegistryStore, update_cohort
 from .contact_summary import summarise_contacts
+from .monitoring import response_map_duplicates
 
 # Column order of the published worklist.
 REPORT_COLUMNS = C.REPORT_ACCOUNT_COLUMNS[:-1] + (
@@ -78,6 +79,10 @@ def build_report(inputs: ReportInputs, cfg: ReportConfig = C.DEFAULT_CONFIG) ->
     return attach_profile(with_tenure, inputs.profiles).select(*REPORT_COLUMNS)
 
 
+class DuplicateLookupKey(ValueError):
+    """A lookup that must be unique lists a key more than once."""
+
+
 @dataclass
 class ReportRun:
     report: DataFrame     # the published rows of the run day
@@ -89,11 +94,18 @@ def run_daily_report(spark: SparkSession, data_root: str, state_root: str, repor
     """Run the daily report job for ``cfg.as_of``.
 
     ``data_root`` holds the landed tables; ``state_root`` the registry and the
-    saved contact summaries; ``report_table`` receives the day's partition.
+    saved contact summaries; ``report_table`` receives the day's partition. With
+    ``cfg.require_unique_responses`` a response listed twice in the map stops
+    the run before anything is written, instead of multiplying contacts.
     """
     def read(name: str) -> DataFrame:
         return T.read_table(spark, data_root, name)
 
+    if cfg.require_unique_responses:
+        repeated = response_map_duplicates(read(T.RESPONSE_MAP)).select("response").first()
+        if repeated is not None:
+            raise DuplicateLookupKey(
+                f"response {repeated['response']!r} is listed more than once in the response map")
     extract = latest_extract(read(T.ACCOUNT_SNAPSHOTS))
     store = RegistryStore(spark, f"{state_root}/registry", read(T.OVERDUE_REGISTRY))
     cohort = update_cohort(store, extract, cfg)

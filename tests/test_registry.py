@@ -50,3 +50,19 @@ def test_store_versions_rerun_and_resume(spark, scratch):
     again = RegistryStore(spark, f"{scratch}/registry", _accounts(spark, [1]))
     assert again.versions.versions() == ["2025-07-14", "2025-07-15"]
     assert again.current().count() == 4
+
+
+def test_report_refuses_a_repeated_response_when_uniqueness_is_required(spark, data_dir, scratch):
+    import dataclasses
+
+    import pytest
+
+    from dunning.config import DEFAULT_CONFIG
+    from dunning.plans.daily_report import DuplicateLookupKey, run_daily_report
+
+    cfg = dataclasses.replace(DEFAULT_CONFIG, require_unique_responses=True)
+    with pytest.raises(DuplicateLookupKey):
+        run_daily_report(spark, f"{data_dir}/odd", f"{scratch}/state", f"{scratch}/reports", cfg)
+    run = run_daily_report(spark, f"{data_dir}/sf0.001", f"{scratch}/state2",
+                           f"{scratch}/reports2", cfg)
+    assert run.report.count() > 0
