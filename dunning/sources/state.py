@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _SUCCESS = "_SUCCESS"
 
@@ -79,10 +80,13 @@ class VersionedTable:
             raise KeyError(f"no committed version {label!r} under {self.root}")
         return attempts[label]
 
-    def read(self, label: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(label))
+    def read(self, label: str, schema: StructType | None = None) -> DataFrame:
+        """Version ``label``; pass ``schema`` when the version may hold no rows."""
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self.path(label))
 
-    def commit(self, df: DataFrame, label: str) -> DataFrame:
+    def commit(self, df: DataFrame, label: str,
+               partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as version ``label`` unless it is already committed; return it re-read.
 
         Re-reading cuts the lineage, so a long chain of versions never grows a
@@ -90,6 +94,7 @@ class VersionedTable:
         """
         if label not in self._committed_attempts():
             path = f"{self.root}/v={label}/{uuid.uuid4().hex}"
-            df.write.parquet(path)
+            writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+            writer.parquet(path)
             self._known = None
-        return self.read(label)
+        return self.read(label, df.schema if partition_by else None)

@@ -20,11 +20,13 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions import rules
 from ..functions.digest import row_digest
+from ..functions.text import parse_day
 from ..operators.contacts import (
     BEST_CONTACT_ORDER, BEST_CONTACT_PAYLOAD, SUMMARY_COLUMNS, prepare_response_map, score_with,
     with_contact_keys,
@@ -33,6 +35,8 @@ from ..operators.grouping import best_row, payload_columns
 from ..sources.state import VersionedTable
 
 DIGEST = "contact_digest"
+SEEN_DAY = "seen_day"
+BATCH = "batch"
 
 
 def contact_digest(cols=C.CONTACT_COLUMNS) -> Column:
@@ -53,24 +57,62 @@ def first_copies(batch: DataFrame) -> DataFrame:
 
 
 class SeenContacts:
-    """Append-only digests of contacts already taken in, one committed part per batch."""
+    """Digests of contacts already taken in: one table partitioned by batch label
+    and by the contact's parsed day.
+
+    A batch's rows are committed as its own partitions with dynamic partition
+    overwrite, so they appear at job commit or not at all, and a replayed batch
+    replaces only its own partitions. Copies of one contact share its date text,
+    hence its day, so a batch probes only the partitions of the days it contains
+    (undated contacts share one partition): the state read per batch follows the
+    batch's date range, not the whole history.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.parts = VersionedTable(spark, root)
+        self.root = root.rstrip("/")
 
-    def before(self, label: str) -> DataFrame | None:
-        attempts = self.parts.committed()
-        paths = [attempts[v] for v in sorted(attempts) if v < label]
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths).select(DIGEST)
+    def _exists(self, sub: str = "") -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root + sub)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path)
+
+    def _table(self, schema: StructType) -> DataFrame:
+        full = StructType(list(schema.fields) + [StructField(BATCH, StringType())])
+        return self.spark.read.schema(full).parquet(self.root)
 
     def new_rows(self, copies: DataFrame, label: str) -> DataFrame:
         """Rows of ``copies`` whose digest was not seen before ``label``; saved as seen."""
-        seen = self.before(label)
-        fresh = copies if seen is None else copies.join(seen, DIGEST, "left_anti")
-        return self.parts.commit(fresh, label)
+        dated = copies.withColumn(SEEN_DAY, parse_day(F.col("contact_date")))
+        if not self._exists(f"/{BATCH}={label}"):
+            fresh = dated
+            if self._exists():
+                days = [r[0] for r in dated.select(SEEN_DAY).distinct().collect()]
+                dated_days = [d for d in days if d is not None]
+                keep = F.col(SEEN_DAY).isin(dated_days) if dated_days else F.lit(False)
+                if any(d is None for d in days):
+                    keep = keep | F.col(SEEN_DAY).isNull()
+                seen = (self._table(dated.schema).where((F.col(BATCH) < label) & keep)
+                        .select(F.col(SEEN_DAY).alias("_day"), F.col(DIGEST).alias("_digest")))
+                # Undated contacts share the NULL day, so the day must match NULL to NULL.
+                fresh = dated.join(seen, dated[SEEN_DAY].eqNullSafe(seen["_day"])
+                                   & (dated[DIGEST] == seen["_digest"]), "left_anti")
+            (fresh.withColumn(BATCH, F.lit(label)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH, SEEN_DAY)
+             .parquet(self.root))
+        return self.batch_rows(label, dated.schema)
+
+    def batch_rows(self, label: str, schema: StructType) -> DataFrame:
+        if not self._exists():
+            return self.spark.createDataFrame([], schema)
+        return self._table(schema).where(F.col(BATCH) == label).select(*schema.fieldNames())
+
+    def all_rows(self, schema: StructType) -> DataFrame:
+        """Every distinct contact taken in so far, once."""
+        if not self._exists():
+            return self.spark.createDataFrame([], schema)
+        return self._table(schema).select(*schema.fieldNames())
 
 
 def summary_delta(scored: DataFrame) -> DataFrame:

@@ -60,14 +60,14 @@ class StreamDedup:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.seen = SeenContacts(spark, f"{root}/seen")
+        self.schema = None
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.seen.new_rows(first_copies(batch), _label(batch_id))
+        rows = self.seen.new_rows(first_copies(batch), _label(batch_id))
+        self.schema = rows.schema
 
     def emitted(self) -> DataFrame:
-        parts = self.seen.parts
-        paths = [parts.path(v) for v in parts.versions()]
-        return self.spark.read.parquet(*paths).select(*C.CONTACT_COLUMNS, "first_loaded_at")
+        return self.seen.all_rows(self.schema).select(*C.CONTACT_COLUMNS, "first_loaded_at")
 
 
 def stream_dedup(spark: SparkSession, log_path: str, schema: StructType, root: str,

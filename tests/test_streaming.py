@@ -122,3 +122,12 @@ def test_incremental_by_load_day_resumes_and_matches_batch(spark, scratch):
     feeds.summary_by_load_day(spark, early, _map(spark), work, AS_OF)
     got = feeds.summary_by_load_day(spark, log, _map(spark), work, AS_OF)
     assert _bag(got) == _bag(_batch_summary(spark, feed))
+
+
+def test_undated_copy_resent_on_a_later_day_counts_once(spark, scratch):
+    feed = f"{scratch}/feed"
+    undated = ("11", "2025-07-08", None, "NO CONTESTA", "DIGITAL")
+    _write_feed(feed, [[undated + (_ts(8),)], [undated + (_ts(10),)]])
+    log = spark.read.parquet(feed)
+    got = feeds.summary_by_load_day(spark, log, _map(spark), f"{scratch}/inc", AS_OF).collect()
+    assert [(r.member_id, r.contact_count, r.last_contact_date) for r in got] == [(11, 1, None)]
