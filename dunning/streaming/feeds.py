@@ -97,12 +97,12 @@ class DailyContactCounts:
             return
         fresh = self.seen.new_rows(first_copies(batch), label)
         day = parse_day(F.col("contact_date"))
-        deadline = (F.unix_timestamp(F.date_add(day, 1).cast("timestamp"))
-                    + F.lit(self.lateness_seconds))
+        # Wall-clock arithmetic on timestamp_ntz: no session time zone is involved.
+        deadline = (F.date_add(day, 1).cast("timestamp_ntz")
+                    + F.make_dt_interval(secs=F.lit(self.lateness_seconds)))
         tagged = fresh.withColumns({
             "contact_day": day,
-            "is_late": day.isNull() | (F.unix_timestamp(F.col("first_loaded_at").cast("timestamp"))
-                                       > deadline),
+            "is_late": day.isNull() | (F.col("first_loaded_at").cast("timestamp_ntz") > deadline),
         })
         self.late.commit(tagged.where("is_late").select(
             *C.CONTACT_COLUMNS, F.col("first_loaded_at").alias("loaded_at")), label)
