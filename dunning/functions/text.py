@@ -21,6 +21,9 @@ DAY_FIRST_PATTERN = r"^\s*([0-9]{1,2})([/-])([0-9]{1,2})\2([0-9]{4})"
 # prefix makes the last occurrence win.
 CUTOFF_PATTERN = r"(?s)^.*Al ([0-9]{2}) del Mes"
 
+# White space at either end of a text (spaces, tabs, line breaks).
+OUTER_SPACE_PATTERN = r"^\s+|\s+$"
+
 _LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
 
 
@@ -34,7 +37,7 @@ def whole_number(text: Column | str, low: int = _LONG_MIN, high: int = _LONG_MAX
     Outer white space is ignored; ``'0012'``, ``'12.0'`` and ``'1.2e1'`` all give 12,
     while ``'12.5'``, ``'CC12'``, ``''`` and NULL give NULL.
     """
-    t = F.trim(_col(text))
+    t = F.regexp_replace(_col(text), OUTER_SPACE_PATTERN, "")
     value = t.try_cast("decimal(38,18)")
     ok = (t.rlike(NUMBER_PATTERN) & (value == F.floor(value))
           & (value >= F.lit(low)) & (value <= F.lit(high)))

@@ -22,9 +22,9 @@ def test_parse_day_day_first_forms(spark):
 
 def test_member_id_normalises_written_forms(spark):
     values = ["0079512346", " 79512346 ", "79512346.0", "0", "CC79512346", "N/A", "SIN DATO",
-              "", None, "7.5", "1e3", "-12", "99999999999999999999"]
+              "", None, "7.5", "1e3", "-12", "99999999999999999999", "\t42\n"]
     assert _eval(spark, member_id, values) == [
-        79512346, 79512346, 79512346, 0, None, None, None, None, None, None, 1000, -12, None]
+        79512346, 79512346, 79512346, 0, None, None, None, None, None, None, 1000, -12, None, 42]
 
 
 def test_cutoff_day_takes_last_two_digit_phrase(spark):
