@@ -1,7 +1,7 @@
 """Join shapes of the report: lookups, membership flags and key exclusion.
 
 Keys match NULL to NULL (``<=>``), because unidentified accounts share one
-contact history and one registry slot. Lookups against fixed reference tables
+contact history and one registry slot. Lookups against small fixed tables
 are broadcast only after their size has been checked; anything larger goes
 through an ordinary shuffle join that adaptive execution may still turn into a
 broadcast or split when a key is skewed.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the exact jobs return.
+"""Expected results of the exact jobs, stated as SQL (DuckDB dialect).
 
 Each constant is one self-contained query over the landed tables registered as
 views under their own names. The tests run them next to the Spark jobs and
@@ -506,7 +506,7 @@ FROM eligible e WHERE NOT EXISTS (
   SELECT 1 FROM segment_risk r WHERE r.valid_month = '{AS_OF[:7]}' AND r.segment = e.segment)
 GROUP BY segment""")
 
-# name of the job -> its reference SQL
+# name of the job -> SQL stating its result
 BY_JOB = {
     "newly_overdue_candidates": NEWLY_OVERDUE_CANDIDATES,
     "known_member_exclusion": KNOWN_MEMBER_EXCLUSION,

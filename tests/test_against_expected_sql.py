@@ -1,5 +1,5 @@
 """Every exact job agrees, as a bag of rows with the same columns, with its
-reference SQL run by DuckDB over the same Parquet tables."""
+SQL statement of its result, run by DuckDB over the same Parquet tables."""
 
 import collections
 import decimal
@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from dunning.plans import jobs
-from dunning.plans.reference_sql import BY_JOB
+from dunning.plans.expected_sql import BY_JOB
 
 TABLES = ("account_snapshots", "overdue_registry", "cutoff_calendar", "segment_risk",
           "contact_log", "response_map", "programme_rosters", "admissions", "member_profiles")
@@ -36,7 +36,7 @@ def folder(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(BY_JOB))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_expected_sql(spark, folder, name):
     root, con = folder
     df = getattr(jobs, name)(spark, root)
     rel = con.sql(BY_JOB[name])
