@@ -21,7 +21,7 @@ from ..functions.text import parse_day
 from ..operators.portfolio import account_columns, newly_overdue_rows
 from ..sources.selection import is_workbook
 from ..sources.state import VersionedTable
-from .contact_state import DIGEST, IncrementalContactSummary, SeenContacts, first_copies
+from .contact_state import IncrementalContactSummary, SeenContacts, first_copies
 
 
 def _label(batch_id: int) -> str:
@@ -210,6 +210,6 @@ def stream_registry(spark: SparkSession, snapshots_path: str, schema: StructType
     return feed.current()
 
 
-__all__ = ["DIGEST", "StreamDedup", "DailyContactCounts", "RegistryFeed", "file_feed",
+__all__ = ["StreamDedup", "DailyContactCounts", "RegistryFeed", "file_feed",
            "run_to_end", "stream_dedup", "stream_daily_counts", "stream_contact_summary",
            "summary_by_load_day", "stream_registry"]
