@@ -131,3 +131,22 @@ def test_undated_copy_resent_on_a_later_day_counts_once(spark, scratch):
     log = spark.read.parquet(feed)
     got = feeds.summary_by_load_day(spark, log, _map(spark), f"{scratch}/inc", AS_OF).collect()
     assert [(r.member_id, r.contact_count, r.last_contact_date) for r in got] == [(11, 1, None)]
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    from dunning.streaming.contact_state import IncrementalContactSummary
+    feed = f"{scratch}/feed"
+    _write_feed(feed, BATCHES)
+    log = spark.read.parquet(feed)
+    state = IncrementalContactSummary(spark, f"{scratch}/state", _map(spark))
+    first, second = log.where("loaded_at < '2025-07-04'"), log.where("loaded_at >= '2025-07-04'")
+    state.apply(first, "000000000000")
+    state.apply(second, "000000000001")
+    before = _bag(state.current(AS_OF))
+    # A crash after the commits: the same batches are handed over again.
+    state.apply(second, "000000000001")
+    state.apply(first, "000000000000")
+    again = IncrementalContactSummary(spark, f"{scratch}/state", _map(spark))
+    again.apply(second, "000000000001")
+    assert _bag(state.current(AS_OF)) == before == _bag(again.current(AS_OF))
+    assert before == _bag(_batch_summary(spark, feed))
