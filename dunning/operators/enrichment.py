@@ -10,20 +10,28 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..functions import rules
 from ..functions.text import member_id
-from .joins import flag_membership
 
 
 def programme_flags(df: DataFrame, rosters: DataFrame) -> DataFrame:
     """Add ``in_programme_a``/``in_programme_b`` ('SI'/'NO') from the two relief rosters.
 
-    ``rosters`` are the chosen roster rows (programme, member_id). The financial
+    ``rosters`` are the chosen roster rows (programme, member_id). Both flags come
+    from one per-member aggregate of the rosters (NULL ids form one group) and
+    one join, so a member listed many times never multiplies rows. The financial
     relief roster is chosen but, as in the published report, its flag is always 'NO'.
     """
-    listed_a = rosters.where(F.col("programme") == C.PROGRAMME_A)
-    listed_b = rosters.where(F.col("programme") == C.PROGRAMME_B)
-    flagged = flag_membership(df, listed_a, "member_id", "in_programme_a")
-    flagged = flag_membership(flagged, listed_b, "member_id", "in_programme_b")
-    return flagged.withColumn("in_relief", F.lit(C.NO))
+    listed = (rosters.where(F.col("programme").isin(C.PROGRAMME_A, C.PROGRAMME_B))
+              .groupBy(F.col("member_id").alias("_listed_member"))
+              .agg(F.max(F.col("programme") == C.PROGRAMME_A).alias("_in_a"),
+                   F.max(F.col("programme") == C.PROGRAMME_B).alias("_in_b")))
+    joined = df.join(listed, df["member_id"].eqNullSafe(listed["_listed_member"]), "left")
+
+    def flag(c: str):
+        return F.when(F.col(c), F.lit(C.YES)).otherwise(F.lit(C.NO))
+
+    return (joined.withColumns({"in_programme_a": flag("_in_a"), "in_programme_b": flag("_in_b"),
+                                "in_relief": F.lit(C.NO)})
+            .drop("_listed_member", "_in_a", "_in_b"))
 
 
 def latest_admission(admissions: DataFrame) -> DataFrame:

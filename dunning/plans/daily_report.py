@@ -67,7 +67,12 @@ def enriched_portfolio(inputs: ReportInputs, cfg: ReportConfig = C.DEFAULT_CONFI
 
 def build_report(inputs: ReportInputs, cfg: ReportConfig = C.DEFAULT_CONFIG) -> DataFrame:
     """The worklist rows in published column order (lazy)."""
-    distinct = enriched_portfolio(inputs, cfg).distinct()
+    # Tenure depends on the member alone, so joining it before the whole-row
+    # deduplication leaves the result unchanged and keeps it next to the other
+    # member-keyed joins.
+    enriched = attach_tenure(enriched_portfolio(inputs, cfg), latest_admission(inputs.admissions),
+                             cfg.as_of)
+    distinct = enriched.distinct()
     flagged = distinct.withColumns({
         "contact_recency": rules.contact_recency(
             F.col("last_contact_date"), cfg.as_of, cfg.recent_days),
@@ -75,8 +80,7 @@ def build_report(inputs: ReportInputs, cfg: ReportConfig = C.DEFAULT_CONFIG) ->
         "worked": rules.worked_flag(F.col("response")),
     })
     worklist = channel_worklist(flagged, cfg.worklist_campaigns)
-    with_tenure = attach_tenure(worklist, latest_admission(inputs.admissions), cfg.as_of)
-    return attach_profile(with_tenure, inputs.profiles).select(*REPORT_COLUMNS)
+    return attach_profile(worklist, inputs.profiles).select(*REPORT_COLUMNS)
 
 
 class DuplicateLookupKey(ValueError):
