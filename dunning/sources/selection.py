@@ -76,19 +76,20 @@ def latest_rosters(rosters: DataFrame, sheets: dict | None = None) -> DataFrame:
     Fails when a programme named in ``sheets`` has no candidate workbook.
     """
     sheets = C.PROGRAMME_SHEETS if sheets is None else sheets
-    winners = newest_files(rosters, "file_name", "file_modified", ["programme"])
-    found = {r["programme"] for r in winners.select("programme").collect()}
-    missing = sorted(set(sheets) - found)
+    # One (programme, file) pair per programme: file metadata, collected to check
+    # that every programme has a roster and to filter the rows at the scan.
+    winners = {r["programme"]: r["file_name"] for r in
+               newest_files(rosters, "file_name", "file_modified", ["programme"]).collect()}
+    missing = sorted(set(sheets) - set(winners))
     if missing:
         raise NoMatchingFile(f"no roster workbook for programme(s) {missing}")
-    chosen = rosters.join(winners.select("programme", "file_name"),
-                          ["programme", "file_name"], "left_semi")
-    sheet_ok = F.lit(True)
-    for programme, sheet in sheets.items():
-        if sheet is not None:
-            sheet_ok = sheet_ok & ((F.col("programme") != programme)
-                                   | (F.col("sheet_name") == sheet))
-    return chosen.where(sheet_ok).select("programme", "file_name", "sheet_name", "member_id")
+    chosen = F.lit(False)
+    for programme, file_name in winners.items():
+        pick = (F.col("programme") == programme) & (F.col("file_name") == file_name)
+        if sheets.get(programme) is not None:
+            pick = pick & (F.col("sheet_name") == sheets[programme])
+        chosen = chosen | pick
+    return rosters.where(chosen).select("programme", "file_name", "sheet_name", "member_id")
 
 
 def latest_profiles(profiles: DataFrame) -> DataFrame:
