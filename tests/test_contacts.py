@@ -3,6 +3,7 @@ import datetime as dt
 from dunning import config as C
 from dunning.plans.contact_summary import summarise_contacts
 
+# Debtor ids, dates and responses below are made up for the tests.
 AS_OF = dt.date(2025, 7, 15)
 MAP = [("PROMESA DE PAGO", 1, 1, 1, 1), ("NO CONTESTA", 4, 0, 0, 0), ("TWICE", 3, 1, 0, 0),
        ("TWICE", 3, 1, 1, 0)]

@@ -5,6 +5,7 @@ from dunning.operators.portfolio import accumulate_first_seen, reassign_cohort
 from dunning.plans.cohort import RegistryStore
 
 
+# Member rows below are made up for the tests.
 def _accounts(spark, ids, **fixed):
     rows = []
     for i in ids:

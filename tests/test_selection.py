@@ -5,6 +5,7 @@ import pytest
 from dunning.sources.selection import NoMatchingFile, latest_extract, newest_file_name
 
 
+# File names and times below are made up for the tests.
 def _files(spark, rows):
     return spark.createDataFrame(rows, "extract_name string, extracted_at timestamp_ntz, v int")
 
