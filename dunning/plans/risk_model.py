@@ -4,7 +4,7 @@ Each (member, extract day) becomes one example: the member's bucket, amounts
 and recent contact activity that day, labelled by whether the member's bucket
 is higher on the next extract day. A logistic regression (Spark ML, trained
 with distributed L-BFGS) is fitted on every labelled day and scores the
-members of the latest extract.
+members with a contact-centre worklist line in the latest extract.
 
 Contact activity uses a seven-day look-back. The range condition is turned into
 an equi-join by giving each per-member, per-day contact aggregate the seven
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.contacts import with_contact_keys
+from ..operators.portfolio import channel_worklist, eligible_lines
 from ..sources.selection import daily_extracts
 from ..sources.tables import work_root
 from .monitoring import day_index
@@ -91,6 +92,14 @@ def examples(spark: SparkSession, snapshots: DataFrame, scored: DataFrame) -> Da
             .withColumn("is_latest", F.col("day_index") == F.lit(last)))
 
 
+def worklist_members(snapshots: DataFrame) -> DataFrame:
+    """Members with a contact-centre worklist line in the latest day's extract."""
+    days = daily_extracts(snapshots)
+    latest = days.where(F.col("snapshot_date") == days.agg(F.max("snapshot_date")).first()[0])
+    lines = channel_worklist(eligible_lines(latest))
+    return lines.where(F.col("member_id").isNotNull()).select("member_id").distinct()
+
+
 def pipeline(reg_param: float = 0.01) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
@@ -106,7 +115,7 @@ class RiskModel:
 
 
 def fit_and_score(spark: SparkSession, snapshots: DataFrame, scored: DataFrame) -> RiskModel:
-    """Fit on every labelled member-day and score the members of the latest extract day.
+    """Fit on every labelled member-day and score the members on the latest day's worklist.
 
     The feature table is checkpointed to the shared checkpoint folder first, so the
     optimiser's passes and the scoring read it back instead of recomputing joins.
@@ -114,7 +123,8 @@ def fit_and_score(spark: SparkSession, snapshots: DataFrame, scored: DataFrame)
     work_root(spark)
     data = examples(spark, snapshots, scored).checkpoint()
     model = pipeline().fit(data.where(F.col("label").isNotNull()))
-    latest = model.transform(data.where("is_latest"))
+    latest = model.transform(data.where("is_latest").join(worklist_members(snapshots),
+                                                          "member_id", "left_semi"))
     scores = latest.select(
         "member_id", "snapshot_date", F.col("bucket").cast("int").alias("bucket"),
         vector_to_array("probability")[1].alias("deterioration_probability"))
