@@ -150,3 +150,29 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     again.apply(second, "000000000001")
     assert _bag(state.current(AS_OF)) == before == _bag(again.current(AS_OF))
     assert before == _bag(_batch_summary(spark, feed))
+
+
+def test_registry_stream_one_file_per_batch_matches_closed_form(spark, data_dir, scratch):
+    import duckdb
+
+    from dunning.plans.expected_sql import REGISTRY_STREAM_UPDATE
+    root = f"{data_dir}/odd"
+    table = pq.read_table(f"{root}/account_snapshots.parquet")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW account_snapshots AS SELECT * FROM read_parquet('{root}/account_snapshots.parquet')")
+    con.execute(f"CREATE VIEW overdue_registry AS SELECT * FROM read_parquet('{root}/overdue_registry.parquet')")
+    order = con.sql("""SELECT extract_name, max(extracted_at) AS t FROM account_snapshots
+                       GROUP BY 1 ORDER BY t, extract_name""").fetchall()
+    feed = f"{scratch}/extracts"
+    os.makedirs(feed)
+    names = table.column("extract_name").to_pylist()
+    for i, (name, _) in enumerate(order):
+        rows = table.take([k for k, n in enumerate(names) if n == name])
+        path = os.path.join(feed, f"{i:04d}.parquet")
+        pq.write_table(rows, path)
+        os.utime(path, (1_000_000 + i * 60, 1_000_000 + i * 60))
+    got = feeds.stream_registry(spark, feed, spark.read.parquet(feed).schema,
+                                spark.read.parquet(f"{root}/overdue_registry.parquet"),
+                                f"{scratch}/job", max_files_per_trigger=1)
+    expected = collections.Counter(tuple(r) for r in con.sql(REGISTRY_STREAM_UPDATE).fetchall())
+    assert _bag(got) == expected
