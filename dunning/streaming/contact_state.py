@@ -82,13 +82,18 @@ class SeenContacts:
         full = StructType(list(schema.fields) + [StructField(BATCH, StringType())])
         return self.spark.read.schema(full).parquet(self.root)
 
-    def new_rows(self, copies: DataFrame, label: str) -> DataFrame:
-        """Rows of ``copies`` whose digest was not seen before ``label``; saved as seen."""
+    def new_rows(self, copies: DataFrame, label: str, days: list | None = None) -> DataFrame:
+        """Rows of ``copies`` whose digest was not seen before ``label``; saved as seen.
+
+        ``days`` may name the parsed contact days the batch holds (``None`` for
+        undated rows); when omitted they are read from the batch.
+        """
         dated = copies.withColumn(SEEN_DAY, parse_day(F.col("contact_date")))
         if not self._exists(f"/{BATCH}={label}"):
             fresh = dated
             if self._exists():
-                days = [r[0] for r in dated.select(SEEN_DAY).distinct().collect()]
+                if days is None:
+                    days = [r[0] for r in dated.select(SEEN_DAY).distinct().collect()]
                 dated_days = [d for d in days if d is not None]
                 keep = F.col(SEEN_DAY).isin(dated_days) if dated_days else F.lit(False)
                 if any(d is None for d in days):
@@ -162,11 +167,11 @@ class IncrementalContactSummary:
         # Checked once; every batch reuses the same broadcast decision.
         self.mapping = prepare_response_map(response_map)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
+    def apply(self, batch: DataFrame, label: str, days: list | None = None) -> None:
         """Take in one batch of raw contact rows; a committed label is skipped."""
         if label in self.state.versions():
             return
-        fresh = self.seen.new_rows(first_copies(batch), label)
+        fresh = self.seen.new_rows(first_copies(batch), label, days)
         delta = summary_delta(score_with(fresh.select(*C.CONTACT_COLUMNS), self.mapping))
         previous = self.state.latest(before=label)
         old = None if previous is None else self.state.read(previous)

@@ -154,16 +154,23 @@ def summary_by_load_day(spark: SparkSession, log: DataFrame, response_map: DataF
     """
     state = IncrementalContactSummary(spark, root, response_map)
     load_day = F.to_date("loaded_at")
-    days = [r[0] for r in log.select(load_day.alias("d")).distinct().orderBy("d").collect()]
+    # Per load day, the contact days it holds: one small calendar-bounded list,
+    # gathered once so each day's probe of the seen state needs no extra job.
+    contact_day = parse_day(F.col("contact_date"))
+    plan = (log.groupBy(load_day.alias("d"))
+            .agg(F.collect_set(contact_day).alias("days"),
+                 F.max(contact_day.isNull()).alias("undated"))
+            .orderBy("d").collect())
     done = set(state.state.versions())
-    for day in days:
+    for row in plan:
+        day = row["d"]
         if day.isoformat() in done:
             continue
         start = _dt.datetime.combine(day, _dt.time())
         # A range on the raw column, so the scan can skip row groups of other days.
         rows = log.where((F.col("loaded_at") >= F.lit(start))
                          & (F.col("loaded_at") < F.lit(start + _dt.timedelta(days=1))))
-        state.apply(rows, day.isoformat())
+        state.apply(rows, day.isoformat(), list(row["days"]) + ([None] if row["undated"] else []))
     return state.current(as_of)
 
 
