@@ -449,6 +449,19 @@ SELECT snapshot_date, {_ageing('age_start', 'age_today', 'passed')} AS ageing_st
        count(*) AS accounts, CAST(sum(overdue_today) AS DECIMAL(28,2)) AS overdue_today
 FROM lines GROUP BY ALL""")
 
+PROMISE_FOLLOW_THROUGH = _d(_q("").replace("WITH ", ", ", 1).strip() + f"""
+, promises AS (
+  SELECT agent, member_id, contact_day, promise_day FROM keyed
+  WHERE member_id IS NOT NULL AND promise_day > contact_day),
+judged AS (
+  SELECT p.agent, a.bucket AS bucket_then, b.bucket AS bucket_due FROM promises p
+  JOIN buckets a ON a.member_id = p.member_id AND a.snapshot_date = p.contact_day
+  JOIN buckets b ON b.member_id = p.member_id AND b.snapshot_date = p.promise_day)
+SELECT agent, count(*) AS promises,
+  count(*) FILTER (WHERE bucket_due < bucket_then OR bucket_due = 0) AS kept,
+  (count(*) FILTER (WHERE bucket_due < bucket_then OR bucket_due = 0))::DOUBLE / count(*) AS kept_rate
+FROM judged GROUP BY agent""")
+
 _REPLAY = f"""
 , cand_rows AS (
   SELECT snapshot_date, {ACCOUNT_COLS} FROM daily
@@ -574,4 +587,5 @@ BY_JOB = {
     "registry_stream_update": REGISTRY_STREAM_UPDATE,
     "unknown_cutoff_days": UNKNOWN_CUTOFF_DAYS,
     "unmatched_segments": UNMATCHED_SEGMENTS,
+    "promise_follow_through": PROMISE_FOLLOW_THROUGH,
 }

@@ -273,6 +273,11 @@ def agent_contact_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return M.agent_contact_outcomes(_scored(i.contact_log, i.response_map))
 
 
+def promise_follow_through(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return M.promise_follow_through(i.account_snapshots, _scored(i.contact_log, i.response_map))
+
+
 def contact_intensity_histogram(spark: SparkSession, root: str) -> DataFrame:
     return M.contact_intensity_histogram(_summary(Inputs(spark, root)))
 

@@ -320,3 +320,30 @@ def unmatched_segments(eligible: DataFrame, segment_risk: DataFrame, month: str)
     missing = eligible.join(listed, eligible["segment"] == listed["_listed"], "left_anti")
     return missing.groupBy("segment").agg(F.count(F.lit(1)).alias("lines"),
                                           F.countDistinct("member_id").alias("members"))
+
+
+def promise_follow_through(snapshots: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per agent: promises judged on the daily extracts and how many were followed by a
+    lower bucket (or bucket 0) on the promised day than on the day of the contact.
+
+    A promise is judged when the contact day and a later promised day are both
+    extract days and the member has a bucket on both. Both lookups are equi-joins
+    on (member, day), so a heavily contacted member spreads over its days.
+    """
+    buckets = daily_buckets(snapshots)
+    made = buckets.select("member_id", F.col("snapshot_date").alias("contact_day"),
+                          F.col("bucket").alias("bucket_then"))
+    due = buckets.select("member_id", F.col("snapshot_date").alias("promise_day"),
+                         F.col("bucket").alias("bucket_due"))
+    promises = (scored.select("agent", member_id(F.col("debtor_id")).alias("member_id"),
+                              parse_day(F.col("contact_date")).alias("contact_day"),
+                              parse_day(F.col("promise_date")).alias("promise_day"))
+                .where(F.col("member_id").isNotNull()
+                       & (F.col("promise_day") > F.col("contact_day"))))
+    judged = (promises.join(made, ["member_id", "contact_day"])
+              .join(due, ["member_id", "promise_day"]))
+    kept = (F.col("bucket_due") < F.col("bucket_then")) | (F.col("bucket_due") == 0)
+    return judged.groupBy("agent").agg(
+        F.count(F.lit(1)).alias("promises"),
+        F.count(F.when(kept, 1)).alias("kept"),
+        (F.count(F.when(kept, 1)) / F.count(F.lit(1))).alias("kept_rate"))
