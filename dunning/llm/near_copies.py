@@ -125,7 +125,7 @@ def _stars(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
 
 def close_links(prints: DataFrame, radius: int) -> DataFrame:
     """Edges (u, v) that connect all rows of (node, print) within ``radius`` bits of each other."""
-    total, blocks = prints.count(), radius + 1
+    total, blocks = prints.count(), radius + 2
     while total > 8 * 2 ** (64 * (blocks - radius) / blocks) and blocks < radius + 5:
         blocks += 1
     cuts = [64 * b // blocks for b in range(blocks + 1)]
