@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, language, mixing, near_copies, nearest, surrogates
+from . import bpe, language, mixing, near_copies, nearest, quality, surrogates, urls
 
 SHINGLE_WORDS = 4          # SimHash shingles of the near-copy job and the pipeline
 RADIUS_BITS = 4
@@ -62,3 +62,13 @@ def surrogate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text with personal data and secrets replaced by surrogates."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     return surrogates.with_surrogates(documents, SURROGATE_KEY)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts and verdict of every document, learned from the labels table."""
+    return quality.judge_quality(spark, read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def page_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's URL."""
+    return urls.judge_urls(spark, read_table(spark, root, "pages"))
