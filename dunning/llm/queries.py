@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, language, mixing, near_copies, nearest, quality, surrogates, urls
+from . import bpe, language, mixing, near_copies, nearest, pages, quality, repeats, surrogates, urls
 
 SHINGLE_WORDS = 4          # SimHash shingles of the near-copy job and the pipeline
 RADIUS_BITS = 4
@@ -72,3 +72,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def page_urls(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, rule and verdict of every page's URL."""
     return urls.judge_urls(spark, read_table(spark, root, "pages"))
+
+
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 50 words that an earlier one has."""
+    return repeats.without_repeats(read_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return pages.main_texts(read_table(spark, root, "pages"))
