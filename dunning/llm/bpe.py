@@ -56,7 +56,7 @@ class TokenAutomaton:
     def follows(self, left: str, right: str) -> bool:
         """Whether the state after ``left`` has an arc ``right`` in the finished automaton."""
         key = left, right
-        if len(self.known) > 500_000:
+        if len(self.known) > 200_000:
             self.known.clear()
         self.known[key] = found = self._arc(left, right)
         return found
@@ -116,8 +116,8 @@ class WordTokenizer:
         self.labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
         self.words = WordMemo(self._encode_word)
 
-    def _encode_word(self, word: str) -> list[int]:
-        return list(map(self.automaton.ids.__getitem__, self.automaton.path(word)))
+    def _encode_word(self, word: str) -> bytes:
+        return array("i", map(self.automaton.ids.__getitem__, self.automaton.path(word))).tobytes()
 
     def _words(self, text: str) -> list[str]:
         """The normalised words of a text, in byte letters."""
@@ -128,19 +128,22 @@ class WordTokenizer:
         found = _SPLIT.findall(unicodedata.normalize("NFC", text).lower())
         return [w if w.isascii() and w.isprintable() else "".join([letters[b] for b in w.encode()]) for w in found]
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """Token ids of a run of text without ASCII white space."""
-        ids: list[int] = []
+    def encode_piece(self, piece: bytes) -> bytes:
+        """Token ids, as 32-bit integers, of a run of text without ASCII white space."""
+        ids = []
         text = piece.decode("utf-8", "surrogatepass")
         for part in self.around.split(text) if self.around else [text]:
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(array("i", [self.special[part]]).tobytes())
                 continue
-            for word in self._words(part):
-                ids += self.words[word]
-        return ids
+            ids += map(self.words.__getitem__, self._words(part))
+        return b"".join(ids)
 
-    def decode(self, ids: list[int]) -> str:
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a whole text."""
+        return array("i", b"".join(map(self.encode_piece, text.encode("utf-8", "surrogatepass").split()))).tolist()
+
+    def decode(self, ids) -> str:
         """The arcs' labels, separated by one space as a tokenizer without a decoder does."""
         return " ".join(map(self.labels.__getitem__, ids))
 
@@ -167,7 +170,7 @@ def encode_documents(spark: SparkSession, documents: DataFrame, tokenizer_path:
 
         def both(piece: bytes) -> tuple[bytes, bytes]:
             ids = tokenizer.encode_piece(piece)
-            return array("i", ids).tobytes(), tokenizer.decode(ids).encode()
+            return ids, tokenizer.decode(array("i", ids)).encode()
 
         memo = WordMemo(both)
 

@@ -162,7 +162,7 @@ def identify(spark: SparkSession, documents: DataFrame, model: LanguageModel | N
     def start():
         model = LanguageModel(**shared.value) if shared.value else None
         n = len(model.languages) if model else 0
-        capacity = max(50_000, 8_000_000 // (n + 1))
+        capacity = max(50_000, min(250_000, 8_000_000 // (n + 1)))
         table = np.zeros((capacity + 20_000, n + 1), np.float32)     # row 0: a piece without letters
         rows_of, used = {}, [1]
 

@@ -28,7 +28,7 @@ class WordMemo(dict):
     When ``limit`` words are held they become the older half; those asked for again stay.
     """
 
-    def __init__(self, make: Callable[[bytes], object], limit: int = 250_000):
+    def __init__(self, make: Callable[[bytes], object], limit: int = 120_000):
         super().__init__()
         self.make, self.limit, self.older = make, limit, {}
 
