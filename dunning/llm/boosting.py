@@ -60,8 +60,8 @@ def fit(x: np.ndarray, y: np.ndarray, signs: tuple[int, ...], rounds: int = 60,
                 feature[at], threshold[at] = f, cuts[f][cut]
                 right = binned[f, rows] > cut
                 if signs[f]:
-                    bounds[2 * at + 1, signs[f] > 0 and 1 or 0] = middle
-                    bounds[2 * at + 2, signs[f] > 0 and 0 or 1] = middle
+                    bounds[2 * at + 1, int(signs[f] > 0)] = middle
+                    bounds[2 * at + 2, int(signs[f] < 0)] = middle
             node[rows] = 2 * at + 1 + right
         leaf = node - inner
         value = np.bincount(leaf, pull, inner + 1) / (np.bincount(leaf, weight, inner + 1) + smooth)
