@@ -43,7 +43,6 @@ class TokenAutomaton:
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
         self.ids = vocabulary
-        self.longest = max(map(len, vocabulary), default=1)
         self.removed: dict[tuple[str, str], int] = {}      # arc v after u -> the merge that removed it
         self.parts: dict[str, tuple[str, str]] = {}         # token -> (its left part, the state it copies)
         self.made: dict[str, int] = {}                      # token -> the merge that added it
@@ -51,12 +50,13 @@ class TokenAutomaton:
             self.removed.setdefault((left, right), at)
             if left + right not in self.made:
                 self.parts[left + right], self.made[left + right] = (left, right), at
+        self.tails = {token[at:] for token in self.made for at in range(len(token))}
         self.known: dict[tuple[str, str], bool] = {}
 
     def follows(self, left: str, right: str) -> bool:
         """Whether the state after ``left`` has an arc ``right`` in the finished automaton."""
         key = left, right
-        if len(self.known) > 200_000:
+        if len(self.known) > 100_000:
             self.known.clear()
         self.known[key] = found = self._arc(left, right)
         return found
@@ -77,13 +77,15 @@ class TokenAutomaton:
 
     def path(self, word: str) -> list[str]:
         """The tokens that spell a word; the last arc on the way to each of its prefixes is unique."""
-        made, known, longest = self.made, self.known, self.longest
+        made, known, tails = self.made, self.known, self.tails
         size = len(word)
         last = [""] * (size + 1)
         for end in range(1, size + 1):
             close = WORD_END if end == size else ""
-            for start in range(end - 1, max(-1, end - 1 - longest), -1):
+            for start in range(end - 1, -1, -1):
                 piece = word[start:end] + close
+                if piece not in tails and start < end - 1:
+                    break
                 if piece in made or start == end - 1:
                     if start:
                         before = last[start]
@@ -114,7 +116,7 @@ class WordTokenizer:
         self.splitter = Tokenizer.from_str(spec)
         self.around = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
-        self.words = WordMemo(self._encode_word)
+        self.words = WordMemo(self._encode_word, 80_000)
 
     def _encode_word(self, word: str) -> bytes:
         return array("i", map(self.automaton.ids.__getitem__, self.automaton.path(word))).tobytes()
