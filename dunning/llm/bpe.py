@@ -29,6 +29,7 @@ _LATIN_NUMBER = "0-9²³¹¼½¾"
 _LATIN_LETTER = "a-zA-ZªµºÀ-ÖØ-öø-ɏ"
 _SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN_LETTER}]+|[{_LATIN_NUMBER}]"
                     rf"|[^\s{_LATIN_LETTER}{_LATIN_NUMBER}]+")
+_ASCII = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 def byte_letters() -> list[str]:
@@ -76,32 +77,36 @@ class TokenAutomaton:
                 now, right = b + 1, self.parts[right][0]
 
     def path(self, word: str) -> list[str]:
-        """The tokens that spell a word; the last arc on the way to each of its prefixes is unique."""
-        made, known, tails = self.made, self.known, self.tails
+        """The tokens that spell a word; the last arc on the way to each prefix is unique."""
+        last: dict[int, str] = {0: ""}
         size = len(word)
-        last = [""] * (size + 1)
-        for end in range(1, size + 1):
-            close = WORD_END if end == size else ""
-            for start in range(end - 1, -1, -1):
-                piece = word[start:end] + close
-                if piece not in tails and start < end - 1:
-                    break
-                if piece in made or start == end - 1:
-                    if start:
-                        before = last[start]
-                        allowed = known.get((before, piece))
-                        if allowed is None:
-                            allowed = self.follows(before, piece)
-                        if not allowed:
-                            continue
-                    last[end] = piece
-                    break
+        for end in range(100, size, 100):              # keeps the descent of long words shallow
+            self._last_arc(word, end, last)
+        self._last_arc(word, size, last)
         tokens, end = [last[size]], size - len(last[size]) + len(WORD_END)
         while end > 0:
             tokens.append(last[end])
             end -= len(last[end])
         return tokens[::-1]
 
+    def _last_arc(self, word: str, end: int, last: dict[int, str]) -> str:
+        """The arc that ends at a position, looked for from the longest token on."""
+        made, tails, known = self.made, self.tails, self.known
+        close = WORD_END if end == len(word) else ""
+        pieces, start = [(end - 1, word[end - 1] + close)], end - 2
+        while start >= 0 and (piece := word[start:end] + close) in tails:
+            if piece in made:
+                pieces.append((start, piece))
+            start -= 1
+        for start, piece in reversed(pieces):
+            before = last[start] if start in last else self._last_arc(word, start, last)
+            if before and (allowed := known.get((before, piece))) is None:
+                allowed = self.follows(before, piece)
+            if not before or allowed:
+                last[end] = piece
+                return piece
+        raise ValueError("the vocabulary cannot spell this word")
+
 
 class WordTokenizer:
     """Encodes and decodes texts as a word-end BPE tokenizer file describes."""
@@ -118,11 +123,14 @@ class WordTokenizer:
         self.labels = {i: t for t, i in [*model["vocab"].items(), *self.special.items()]}
         self.words = WordMemo(self._encode_word, 80_000)
 
-    def _encode_word(self, word: str) -> bytes:
-        return array("i", map(self.automaton.ids.__getitem__, self.automaton.path(word))).tobytes()
+    def _encode_word(self, word: str) -> tuple[bytes, bytes]:
+        tokens = self.automaton.path(word)
+        return array("i", map(self.automaton.ids.__getitem__, tokens)).tobytes(), " ".join(tokens).encode()
 
     def _words(self, text: str) -> list[str]:
         """The normalised words of a text, in byte letters."""
+        if text.isascii() and text.isprintable():
+            return _ASCII.findall(text.lower())
         if max(text, default="") > "\u024f":        # other scripts: the library's own splitting rules
             split = self.splitter.pre_tokenizer.pre_tokenize_str(self.splitter.normalizer.normalize_str(text))
             return [word for word, _ in split]
@@ -130,20 +138,24 @@ class WordTokenizer:
         found = _SPLIT.findall(unicodedata.normalize("NFC", text).lower())
         return [w if w.isascii() and w.isprintable() else "".join([letters[b] for b in w.encode()]) for w in found]
 
-    def encode_piece(self, piece: bytes) -> bytes:
-        """Token ids, as 32-bit integers, of a run of text without ASCII white space."""
-        ids = []
+    def encode_piece(self, piece: bytes) -> tuple[bytes, bytes]:
+        """Token ids, as 32-bit integers, and spaced labels of a run of text without ASCII white space."""
         text = piece.decode("utf-8", "surrogatepass")
-        for part in self.around.split(text) if self.around else [text]:
-            if part in self.special:
-                ids.append(array("i", [self.special[part]]).tobytes())
-                continue
-            ids += map(self.words.__getitem__, self._words(part))
-        return b"".join(ids)
+        if self.special and "<" in text and (parts := self.around.split(text))[1:]:
+            found = [w for part in parts for w in ([self._special(part)] if part in self.special else
+                                                   map(self.words.__getitem__, self._words(part)))]
+        else:
+            found = [self.words[w] for w in self._words(text)]
+        if len(found) == 1:
+            return found[0]
+        return b"".join([f[0] for f in found]), b" ".join([f[1] for f in found])
+
+    def _special(self, token: str) -> tuple[bytes, bytes]:
+        return array("i", [self.special[token]]).tobytes(), token.encode()
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a whole text."""
-        return array("i", b"".join(map(self.encode_piece, text.encode("utf-8", "surrogatepass").split()))).tolist()
+        return array("i", b"".join(self.encode_piece(p)[0] for p in text.encode("utf-8", "surrogatepass").split())).tolist()
 
     def decode(self, ids) -> str:
         """The arcs' labels, separated by one space as a tokenizer without a decoder does."""
@@ -169,12 +181,7 @@ def encode_documents(spark: SparkSession, documents: DataFrame, tokenizer_path:
 
     def start():
         tokenizer = WordTokenizer(spec.value)
-
-        def both(piece: bytes) -> tuple[bytes, bytes]:
-            ids = tokenizer.encode_piece(piece)
-            return ids, tokenizer.decode(array("i", ids)).encode()
-
-        memo = WordMemo(both)
+        memo = WordMemo(tokenizer.encode_piece)
 
         def work(doc_ids, texts):
             counts, id_digests, text_digests, all_ids = [], [], [], []

@@ -67,7 +67,7 @@ def gram_buckets(host: Column, path: Column, buckets: int) -> Column:
 
 
 def learn_weights(spark: SparkSession, blocked: list[str], allowed: list[str], buckets: int = 16384,
-                  steps: int = 1000, rate: float = 4.0, decay: float = 3e-4) -> np.ndarray:
+                  steps: int = 600, rate: float = 4.0, decay: float = 3e-4) -> np.ndarray:
     """Weights per bucket, bias last, of the regression for ``block`` on a small labelled table."""
     table = spark.range(1).select(F.explode(F.split(F.lit("\n".join([*blocked, *allowed])), "\n")).alias("url"))
     host, path = host_and_path(F.col("url"))
@@ -76,11 +76,15 @@ def learn_weights(spark: SparkSession, blocked: list[str], allowed: list[str], b
     for row, values in zip(x, rows):
         np.add.at(row, values["grams"], 1 / np.sqrt(len(values["grams"])))
     x[:, -1] = 1
-    y = np.array([r["url"] in set(blocked) for r in rows], float)
-    weights = np.zeros(buckets + 1)
+    used = np.flatnonzero(x.any(axis=0))
+    x, unwanted = x[:, used], set(blocked)
+    y = np.array([r["url"] in unwanted for r in rows], float)
+    found = np.zeros(len(used))
     for _ in range(steps):
-        error = 1 / (1 + np.exp(-x @ weights)) - y
-        weights -= rate * (x.T @ error / len(y) + decay * weights)
+        error = 1 / (1 + np.exp(-x @ found)) - y
+        found -= rate * (x.T @ error / len(y) + decay * found)
+    weights = np.zeros(buckets + 1)
+    weights[used] = found
     return weights
 
 
