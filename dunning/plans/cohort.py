@@ -40,12 +40,15 @@ class RegistryStore:
 
     def advance(self, extract: DataFrame, label: str,
                 client_types=C.CLIENT_TYPES) -> DataFrame:
-        """Registry after applying the extract's candidates on top of the state before
-        ``label``; saved as version ``label``. A rerun returns the saved version."""
-        if label in self.versions.versions():
-            return self.versions.read(label)
-        nxt = accumulate_first_seen(self.state_before(label), newly_overdue(extract, client_types))
-        return self.versions.commit(nxt, label)
+        """Registry after applying the extract's candidates, saved as version ``label``.
+
+        They are added to what a run of the same label has saved, else to the state before
+        it: a rerun keeps its members and adds those that a newer extract brings.
+        """
+        saved = label in self.versions.versions()
+        state = self.versions.read(label) if saved else self.state_before(label)
+        return self.versions.commit(accumulate_first_seen(state, newly_overdue(extract, client_types)),
+                                    label, replace=True)
 
 
 @dataclass

@@ -100,7 +100,8 @@ def run_daily_report(spark: SparkSession, data_root: str, state_root: str, repor
     ``data_root`` holds the landed tables; ``state_root`` the registry and the
     saved contact summaries; ``report_table`` receives the day's partition. With
     ``cfg.require_unique_responses`` a response listed twice in the map stops
-    the run before anything is written, instead of multiplying contacts.
+    the run before anything is written, instead of multiplying contacts. A rerun on the
+    same day uses the newest extract and contacts and replaces the day's report.
     """
     def read(name: str) -> DataFrame:
         return T.read_table(spark, data_root, name)
@@ -117,7 +118,7 @@ def run_daily_report(spark: SparkSession, data_root: str, state_root: str, repor
     summary = summaries.commit(
         summarise_contacts(read(T.CONTACT_LOG), read(T.RESPONSE_MAP), cfg.as_of,
                            cfg.skip_null_dates),
-        cfg.as_of.isoformat())
+        cfg.as_of.isoformat(), replace=True)
     inputs = ReportInputs(
         extract=extract,
         cohort=cohort.cohort,

@@ -289,14 +289,17 @@ def sample_per_group(df: DataFrame, group: str, k: int, seed: int,
                      columns: Sequence[str]) -> DataFrame:
     """Up to ``k`` rows per group, a reproducible pseudo-random choice.
 
-    Each row's draw is a seeded hash of its content, so the sample does not depend
-    on partitioning or row order. The ``row_number() <= k`` filter is planned
+    Each row's draw is a seeded hash of its content, with NULLs marked and identical rows
+    numbered, so the sample does not depend on partitioning or row order and every row
+    has a draw of its own. The ``row_number() <= k`` filter is planned
     with a partial group limit before the shuffle, so a large group only ever
     sends ``k`` rows per task.
     """
-    draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+    content = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
+    same = Window.partitionBy("_content").orderBy("_content")
     w = Window.partitionBy(group).orderBy("_draw")
-    return (df.withColumn("_draw", draw)
+    return (df.withColumn("_content", content)
+            .withColumn("_draw", F.xxhash64(F.lit(seed), "_content", F.row_number().over(same)))
             .withColumn("_n", F.row_number().over(w))
             .where(F.col("_n") <= k)
             .select(*columns))

@@ -5,12 +5,13 @@ contact summary) must never overwrite the files it is reading. Each update is
 written as a new version folder beside the previous ones; Spark's committer
 writes ``_SUCCESS`` only after every task has committed, and readers only ever
 see versions that carry it. Nothing is deleted: a failed attempt leaves an
-uncommitted folder that readers ignore, and a rerun of a committed version
-returns it unchanged, which makes every update idempotent and restartable.
+uncommitted folder that readers ignore. A version is written once, unless the
+caller replaces it: then a newer attempt of the same version takes its place.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def file_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files in a folder; none if it doesn't exist."""
+    fs, folder = _fs(spark, path)
+    return {f.getPath().getName() for f in fs.listStatus(folder)} if fs.exists(folder) else set()
+
+
 class VersionedTable:
     """A folder of committed Parquet versions named ``v=<label>/<attempt>``.
 
@@ -56,8 +63,7 @@ class VersionedTable:
             for attempt in attempts:
                 marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt, _SUCCESS)
                 if fs.exists(marker):
-                    found[name[2:]] = attempt
-                    break
+                    found[name[2:]] = attempt        # the newest attempt comes last
         return found
 
     def committed(self) -> dict[str, str]:
@@ -86,14 +92,17 @@ class VersionedTable:
         return reader.parquet(self.path(label))
 
     def commit(self, df: DataFrame, label: str,
-               partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as version ``label`` unless it is already committed; return it re-read.
+               partition_by: list[str] | None = None, replace: bool = False) -> DataFrame:
+        """Write ``df`` as version ``label``; return it re-read.
+
+        A version that is already committed is kept and returned, or with ``replace``
+        superseded by a newer attempt; ``df`` may read the attempt it supersedes.
 
         Re-reading cuts the lineage, so a long chain of versions never grows a
         plan, and the result no longer depends on the inputs' files.
         """
-        if label not in self._committed_attempts():
-            path = f"{self.root}/v={label}/{uuid.uuid4().hex}"
+        if replace or label not in self._committed_attempts():
+            path = f"{self.root}/v={label}/t{time.time_ns():020d}-{uuid.uuid4().hex}"
             writer = df.write.partitionBy(*partition_by) if partition_by else df.write
             writer.parquet(path)
             self._known = None

@@ -43,14 +43,15 @@ def test_store_versions_rerun_and_resume(spark, scratch):
     store = RegistryStore(spark, f"{scratch}/registry", _accounts(spark, [1]))
     first = store.advance(_accounts(spark, [2, 3]), "2025-07-14")
     assert first.count() == 3
-    # A rerun of a committed day returns the saved version unchanged.
-    assert store.advance(_accounts(spark, [9]), "2025-07-14").count() == 3
+    # A rerun on the same day keeps the saved members and adds those of the newer extract.
+    assert store.advance(_accounts(spark, [3, 9]), "2025-07-14").count() == 4
+    assert store.advance(_accounts(spark, [3, 9]), "2025-07-14").count() == 4
     second = store.advance(_accounts(spark, [3, 4]), "2025-07-15")
-    assert sorted(r.member_id for r in second.collect()) == [1, 2, 3, 4]
+    assert sorted(r.member_id for r in second.collect()) == [1, 2, 3, 4, 9]
     # A new store over the same folder resumes from the committed versions.
     again = RegistryStore(spark, f"{scratch}/registry", _accounts(spark, [1]))
     assert again.versions.versions() == ["2025-07-14", "2025-07-15"]
-    assert again.current().count() == 4
+    assert again.current().count() == 5
 
 
 def test_report_refuses_a_repeated_response_when_uniqueness_is_required(spark, data_dir, scratch):
@@ -67,3 +68,30 @@ def test_report_refuses_a_repeated_response_when_uniqueness_is_required(spark, d
     run = run_daily_report(spark, f"{data_dir}/sf0.001", f"{scratch}/state2",
                            f"{scratch}/reports2", cfg)
     assert run.report.count() > 0
+
+
+def test_same_day_rerun_uses_new_extracts_and_contacts(spark, data_dir, scratch):
+    from dunning.plans.daily_report import run_daily_report
+
+    def landed(name, keep=None):
+        folder = f"{scratch}/{name}"
+        for table in ("account_snapshots", "overdue_registry", "cutoff_calendar", "segment_risk", "contact_log",
+                      "response_map", "programme_rosters", "admissions", "member_profiles"):
+            frame = spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet")
+            frame.where(keep.get(table, "true") if keep else "true").write.parquet(f"{folder}/{table}.parquet")
+        return folder
+
+    def rows(run):
+        return sorted(map(repr, run.report.collect()))
+
+    morning = landed("morning", {"contact_log": "loaded_at < '2025-07-01'", "account_snapshots": "snapshot_date < '2025-07-15'"})
+    evening = landed("evening")
+    fresh = rows(run_daily_report(spark, evening, f"{scratch}/fresh", f"{scratch}/fresh_reports"))
+    first = run_daily_report(spark, morning, f"{scratch}/state", f"{scratch}/reports")
+    early, known = rows(first), {r.member_id for r in first.registry.collect()}
+    again = run_daily_report(spark, evening, f"{scratch}/state", f"{scratch}/reports")
+    later = rows(again)
+    assert early != fresh and known <= {r.member_id for r in again.registry.collect()}
+    # what the morning's registry added may stay on the list; everything fresh is there
+    assert set(fresh) <= set(later)
+    assert rows(run_daily_report(spark, evening, f"{scratch}/state", f"{scratch}/reports")) == later
