@@ -19,7 +19,6 @@ from ..functions.digest import row_digest
 from ..functions.logic import fill_blank
 from ..functions.text import member_id, parse_day
 from .grouping import asc, best_row, desc, max_unless_null, payload_columns
-from .joins import bounded_broadcast
 
 SUMMARY_COLUMNS = (
     "member_id", "last_contact_date", "promise_date", "promise_status", "action", "response",
@@ -65,9 +64,8 @@ def dedup_for_summary(log: DataFrame) -> DataFrame:
 
 
 def prepare_response_map(response_map: DataFrame) -> DataFrame:
-    """The map's join columns, marked for broadcast once its size has been checked."""
-    return bounded_broadcast(
-        response_map.select(F.col("response").alias("_map_response"), *MAP_COLUMNS))
+    """The map's join columns."""
+    return response_map.select(F.col("response").alias("_map_response"), *MAP_COLUMNS)
 
 
 def score_with(contacts: DataFrame, mapping: DataFrame) -> DataFrame:

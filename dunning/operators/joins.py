@@ -1,10 +1,9 @@
 """Join shapes of the report: lookups, membership flags and key exclusion.
 
 Keys match NULL to NULL (``<=>``), because unidentified accounts share one
-contact history and one registry slot. Lookups against small fixed tables
-are broadcast only after their size has been checked; anything larger goes
-through an ordinary shuffle join that adaptive execution may still turn into a
-broadcast or split when a key is skewed.
+contact history and one registry slot. Spark chooses how a join runs by the
+size of its sides: it broadcasts small lookups, and adaptive execution splits
+the skewed keys of larger joins.
 """
 
 from __future__ import annotations
@@ -12,36 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in bytes as planned, that is shipped whole to every task.
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
-
-
-def planned_size(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` in bytes, without running a job.
-
-    For file scans it is the size on disk scaled by the compression factor, and
-    filters and projections never raise it, so it bounds the data from above.
-    """
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when its planned size is at most ``max_bytes``.
-
-    Larger inputs are left to an ordinary shuffle join.
-    """
-    return F.broadcast(df) if planned_size(df) <= max_bytes else df
-
 
 def lookup(df: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None,
-           null_safe: bool = True, max_broadcast_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+           null_safe: bool = True) -> DataFrame:
     """Left join adding every column of ``dim``; duplicate dimension keys repeat the row.
 
     The dimension's key column is dropped from the result.
     """
     dim_key = dim_key or key
     tmp = "_lookup_key"
-    right = bounded_broadcast(dim.withColumnRenamed(dim_key, tmp), max_broadcast_bytes)
+    right = dim.withColumnRenamed(dim_key, tmp)
     cond = df[key].eqNullSafe(right[tmp]) if null_safe else df[key] == right[tmp]
     return df.join(right, cond, "left").drop(tmp)
 

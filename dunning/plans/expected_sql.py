@@ -451,7 +451,9 @@ FROM lines GROUP BY ALL""")
 
 PROMISE_FOLLOW_THROUGH = _d(_q("").replace("WITH ", ", ", 1).strip() + f"""
 , promises AS (
-  SELECT agent, member_id, contact_day, promise_day FROM keyed
+  SELECT agent, member_id, contact_day, promise_day FROM (
+    SELECT agent, {id_sql('debtor_id')} AS member_id, {day_sql('contact_date')} AS contact_day,
+           {day_sql('promise_date')} AS promise_day FROM dedup)
   WHERE member_id IS NOT NULL AND promise_day > contact_day),
 judged AS (
   SELECT p.agent, a.bucket AS bucket_then, b.bucket AS bucket_due FROM promises p

@@ -275,7 +275,7 @@ def agent_contact_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def promise_follow_through(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return M.promise_follow_through(i.account_snapshots, _scored(i.contact_log, i.response_map))
+    return M.promise_follow_through(i.account_snapshots, K.dedup_contacts(i.contact_log))
 
 
 def contact_intensity_histogram(spark: SparkSession, root: str) -> DataFrame:

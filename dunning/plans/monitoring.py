@@ -325,12 +325,12 @@ def unmatched_segments(eligible: DataFrame, segment_risk: DataFrame, month: str)
                                           F.countDistinct("member_id").alias("members"))
 
 
-def promise_follow_through(snapshots: DataFrame, scored: DataFrame) -> DataFrame:
+def promise_follow_through(snapshots: DataFrame, contacts: DataFrame) -> DataFrame:
     """Per agent: promises judged on the daily extracts and how many were followed by a
     lower bucket (or bucket 0) on the promised day than on the day of the contact.
 
     A promise is judged when the contact day and a later promised day are both
-    extract days and the member has a bucket on both. Both lookups are equi-joins
+    extract days and the member has a bucket on both. ``contacts`` are distinct records. Both lookups are equi-joins
     on (member, day), so a heavily contacted member spreads over its days.
     """
     buckets = daily_buckets(snapshots)
@@ -338,7 +338,7 @@ def promise_follow_through(snapshots: DataFrame, scored: DataFrame) -> DataFrame
                           F.col("bucket").alias("bucket_then"))
     due = buckets.select("member_id", F.col("snapshot_date").alias("promise_day"),
                          F.col("bucket").alias("bucket_due"))
-    promises = (scored.select("agent", member_id(F.col("debtor_id")).alias("member_id"),
+    promises = (contacts.select("agent", member_id(F.col("debtor_id")).alias("member_id"),
                               parse_day(F.col("contact_date")).alias("contact_day"),
                               parse_day(F.col("promise_date")).alias("promise_day"))
                 .where(F.col("member_id").isNotNull()

@@ -1,6 +1,6 @@
 """Join shapes on small rows made up for the tests."""
 
-from dunning.operators.joins import append_rows, bounded_broadcast, exclude_known, lookup
+from dunning.operators.joins import append_rows, exclude_known, lookup
 
 
 def test_lookup_matches_null_to_null_and_repeats_on_duplicate_keys(spark):
@@ -23,17 +23,3 @@ def test_append_rows_fills_missing_columns(spark):
     a = spark.createDataFrame([(1, "x")], "k int, v string")
     b = spark.createDataFrame([(2,)], "k int")
     assert sorted(tuple(r) for r in append_rows(a, b).collect()) == [(1, "x"), (2, None)]
-
-
-def test_broadcast_only_below_the_size_limit(spark, data_dir):
-    from dunning.sources.tables import read_table
-    lookup_table = read_table(spark, f"{data_dir}/sf0.001", "response_map")
-    unknown_size = spark.createDataFrame([(1,)], "k int")
-
-    def hinted(df):
-        return "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
-
-    assert hinted(bounded_broadcast(lookup_table))
-    assert not hinted(bounded_broadcast(lookup_table, max_bytes=100))
-    # A size Spark cannot state is no proven bound.
-    assert not hinted(bounded_broadcast(unknown_size))
