@@ -9,6 +9,7 @@ task in the shuffle rather than one task holding all of its rows.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,16 +52,19 @@ def dedup_contacts(log: DataFrame) -> DataFrame:
     return log.select(*C.CONTACT_COLUMNS).distinct()
 
 
-def dedup_for_summary(log: DataFrame) -> DataFrame:
-    """The summary's six columns of each distinct contact record, one row per record.
+def distinct_records(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The given columns of each distinct contact record, one row per record.
 
-    The remaining text columns (agent, channel and free-text notes of up to
-    thousands of characters) only decide which records are distinct, so they
-    enter the shuffle as one 128-bit digest instead of as text.
+    The remaining text columns (among them notes of up to thousands of characters) only
+    decide which records are distinct, so they enter the shuffle as one 128-bit digest.
     """
-    rest = [c for c in C.CONTACT_COLUMNS if c not in SUMMARY_INPUT_COLUMNS]
-    return (log.select(*SUMMARY_INPUT_COLUMNS, row_digest(rest).alias("_rest"))
-            .distinct().drop("_rest"))
+    rest = [c for c in C.CONTACT_COLUMNS if c not in columns]
+    return log.select(*columns, row_digest(rest).alias("_rest")).distinct().drop("_rest")
+
+
+def dedup_for_summary(log: DataFrame) -> DataFrame:
+    """The columns that the per-debtor summary reads of each distinct contact record."""
+    return distinct_records(log, SUMMARY_INPUT_COLUMNS)
 
 
 def prepare_response_map(response_map: DataFrame) -> DataFrame:

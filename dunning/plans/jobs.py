@@ -2,12 +2,16 @@
 
 These are the entry points a scheduler calls. Every job reads the landed
 tables (or data Spark derives from them) with the default run parameters of
-:data:`dunning.config.DEFAULT_CONFIG`; jobs that keep state write it under a
-fresh folder of the session's checkpoint directory.
+:data:`dunning.config.DEFAULT_CONFIG`. Jobs that keep state take a ``state`` folder,
+which the next run continues, and start in a fresh folder of the session's checkpoint
+directory without one; those that depend on the run day take ``as_of``.
 """
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +48,10 @@ class Inputs:
         return T.read_table(self.spark, self.root, name)
 
 
+def _config(as_of: _dt.date | None) -> ReportConfig:
+    return dataclasses.replace(CFG, as_of=as_of) if as_of else CFG
+
+
 # --- shared lazy building blocks ----------------------------------------------
 
 def _extract(i: Inputs) -> DataFrame:
@@ -97,21 +105,22 @@ def known_member_exclusion(spark: SparkSession, root: str) -> DataFrame:
     return exclude_known(P.newly_overdue(_extract(i)), i.overdue_registry, "member_id")
 
 
-def cohort_registry_update(spark: SparkSession, root: str) -> DataFrame:
+def cohort_registry_update(spark: SparkSession, root: str, state: str | None = None,
+                           as_of: _dt.date | None = None) -> DataFrame:
     """Advance the registry with the run extract and save it as a new version."""
     i = Inputs(spark, root)
-    store = RegistryStore(spark, T.new_work_dir(spark, "registry"), i.overdue_registry)
-    return update_cohort(store, _extract(i), CFG).registry
+    store = RegistryStore(spark, state or T.new_work_dir(spark, "registry"), i.overdue_registry)
+    return update_cohort(store, _extract(i), _config(as_of)).registry
 
 
 def cohort_reassignment(spark: SparkSession, root: str) -> DataFrame:
     return P.reassign_cohort(_next_registry(Inputs(spark, root)), CFG.assignees)
 
 
-def registry_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Replay every daily extract into a fresh registry, one saved version per day."""
+def registry_backfill(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Replay every daily extract that the registry lacks, one saved version per day."""
     i = Inputs(spark, root)
-    store = RegistryStore(spark, T.new_work_dir(spark, "registry_backfill"), i.overdue_registry)
+    store = RegistryStore(spark, state or T.new_work_dir(spark, "registry_backfill"), i.overdue_registry)
     return backfill_registry(store, i.account_snapshots)
 
 
@@ -253,7 +262,7 @@ def attach_contacts(spark: SparkSession, root: str) -> DataFrame:
 
 def unmapped_responses(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return M.unmapped_responses(K.dedup_contacts(i.contact_log), i.response_map)
+    return M.unmapped_responses(K.distinct_records(i.contact_log, ["response", "debtor_id"]), i.response_map)
 
 
 def contact_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -270,12 +279,14 @@ def contact_load_lag(spark: SparkSession, root: str) -> DataFrame:
 
 def agent_contact_outcomes(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return M.agent_contact_outcomes(_scored(i.contact_log, i.response_map))
+    records = K.distinct_records(i.contact_log, ["agent", "response", "debtor_id"])
+    return M.agent_contact_outcomes(K.score_contacts(records, i.response_map))
 
 
 def promise_follow_through(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return M.promise_follow_through(i.account_snapshots, K.dedup_contacts(i.contact_log))
+    return M.promise_follow_through(i.account_snapshots, K.distinct_records(
+        i.contact_log, ["agent", "debtor_id", "contact_date", "promise_date"]))
 
 
 def contact_intensity_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -399,10 +410,11 @@ def daily_ageing_trend(spark: SparkSession, root: str) -> DataFrame:
 
 # --- the report and views over it ---------------------------------------------
 
-def daily_worklist_report(spark: SparkSession, root: str) -> DataFrame:
+def daily_worklist_report(spark: SparkSession, root: str, state: str | None = None,
+                          as_of: _dt.date | None = None) -> DataFrame:
     """Run the full daily job (registry, summary, publication) and return the day's rows."""
-    work = T.new_work_dir(spark, "daily_report")
-    return run_daily_report(spark, root, f"{work}/state", f"{work}/reports", CFG).report
+    work = state or T.new_work_dir(spark, "daily_report")
+    return run_daily_report(spark, root, f"{work}/state", f"{work}/reports", _config(as_of)).report
 
 
 def dated_report_publish(spark: SparkSession, root: str) -> DataFrame:
@@ -451,43 +463,45 @@ def _schema(i: Inputs, name: str):
     return getattr(i, name).schema
 
 
-def contact_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+def contact_stream_dedup(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream the contact log and emit each distinct contact once."""
     i = Inputs(spark, root)
     return feeds.stream_dedup(spark, T.table_path(root, T.CONTACT_LOG),
-                              _schema(i, T.CONTACT_LOG), T.new_work_dir(spark, "contact_dedup"))
+                              _schema(i, T.CONTACT_LOG), state or T.new_work_dir(spark, "contact_dedup"))
 
 
-def contact_stream_summary(spark: SparkSession, root: str) -> DataFrame:
+def contact_stream_summary(spark: SparkSession, root: str, state: str | None = None,
+                           as_of: _dt.date | None = None) -> DataFrame:
     """Stream the contact log into a per-debtor summary kept in versioned state."""
     i = Inputs(spark, root)
     return feeds.stream_contact_summary(
         spark, T.table_path(root, T.CONTACT_LOG), _schema(i, T.CONTACT_LOG), i.response_map,
-        T.new_work_dir(spark, "contact_stream_summary"), CFG.as_of)
+        state or T.new_work_dir(spark, "contact_stream_summary"), _config(as_of).as_of)
 
 
-def contacts_per_day_stream(spark: SparkSession, root: str) -> DataFrame:
+def contacts_per_day_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream the contact log into distinct contacts per day and channel, late rows aside."""
     i = Inputs(spark, root)
     return feeds.stream_daily_counts(spark, T.table_path(root, T.CONTACT_LOG),
                                      _schema(i, T.CONTACT_LOG),
-                                     T.new_work_dir(spark, "contacts_per_day"))
+                                     state or T.new_work_dir(spark, "contacts_per_day"))
 
 
-def registry_stream_update(spark: SparkSession, root: str) -> DataFrame:
-    """Stream extract files into the first-seen registry, one commit per batch."""
+def registry_stream_update(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Stream extract files into the first-seen registry, one commit per file."""
     i = Inputs(spark, root)
     return feeds.stream_registry(spark, T.table_path(root, T.ACCOUNT_SNAPSHOTS),
                                  _schema(i, T.ACCOUNT_SNAPSHOTS), i.overdue_registry,
-                                 T.new_work_dir(spark, "registry_stream"))
+                                 state or T.new_work_dir(spark, "registry_stream"))
 
 
-def contact_summary_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the log into a stored summary one load day at a time."""
+def contact_summary_incremental(spark: SparkSession, root: str, state: str | None = None,
+                                as_of: _dt.date | None = None) -> DataFrame:
+    """Merge the load days that are new or have grown into a stored summary."""
     i = Inputs(spark, root)
     return feeds.summary_by_load_day(spark, i.contact_log, i.response_map,
-                                     T.new_work_dir(spark, "contact_summary_incremental"),
-                                     CFG.as_of)
+                                     state or T.new_work_dir(spark, "contact_summary_incremental"),
+                                     _config(as_of).as_of)
 
 
 # --- learned risk -----------------------------------------------------------------
@@ -495,4 +509,4 @@ def contact_summary_incremental(spark: SparkSession, root: str) -> DataFrame:
 def deterioration_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit the next-day deterioration model on all extract days; score the latest day."""
     i = Inputs(spark, root)
-    return risk_model.fit_and_score(spark, i.account_snapshots, _scored_slim(i)).scores
+    return risk_model.fit_and_score(spark, i.account_snapshots, _scored_slim(i), i.overdue_registry).scores

@@ -24,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.contacts import with_contact_keys
-from ..operators.portfolio import channel_worklist, eligible_lines
+from ..operators.portfolio import (
+    accumulate_first_seen, channel_worklist, eligible_portfolio, newly_overdue, reassign_cohort,
+)
 from ..sources.selection import daily_extracts
 from ..sources.tables import work_root
 from .monitoring import day_index
@@ -92,11 +94,12 @@ def examples(spark: SparkSession, snapshots: DataFrame, scored: DataFrame) -> Da
             .withColumn("is_latest", F.col("day_index") == F.lit(last)))
 
 
-def worklist_members(snapshots: DataFrame) -> DataFrame:
-    """Members with a contact-centre worklist line in the latest day's extract."""
+def worklist_members(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
+    """Members on the contact-centre worklist of the latest day's extract, first-seen cohort included."""
     days = daily_extracts(snapshots)
     latest = days.where(F.col("snapshot_date") == days.agg(F.max("snapshot_date")).first()[0])
-    lines = channel_worklist(eligible_lines(latest))
+    cohort = reassign_cohort(accumulate_first_seen(registry, newly_overdue(latest)))
+    lines = channel_worklist(eligible_portfolio(latest, cohort))
     return lines.where(F.col("member_id").isNotNull()).select("member_id").distinct()
 
 
@@ -114,7 +117,8 @@ class RiskModel:
     scores: DataFrame
 
 
-def fit_and_score(spark: SparkSession, snapshots: DataFrame, scored: DataFrame) -> RiskModel:
+def fit_and_score(spark: SparkSession, snapshots: DataFrame, scored: DataFrame,
+                  registry: DataFrame) -> RiskModel:
     """Fit on every labelled member-day and score the members on the latest day's worklist.
 
     The feature table is checkpointed to the shared checkpoint folder first, so the
@@ -123,7 +127,7 @@ def fit_and_score(spark: SparkSession, snapshots: DataFrame, scored: DataFrame)
     work_root(spark)
     data = examples(spark, snapshots, scored).checkpoint()
     model = pipeline().fit(data.where(F.col("label").isNotNull()))
-    latest = model.transform(data.where("is_latest").join(worklist_members(snapshots),
+    latest = model.transform(data.where("is_latest").join(worklist_members(snapshots, registry),
                                                           "member_id", "left_semi"))
     scores = latest.select(
         "member_id", "snapshot_date", F.col("bucket").cast("int").alias("bucket"),

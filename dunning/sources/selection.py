@@ -64,10 +64,18 @@ def latest_extract(snapshots: DataFrame) -> DataFrame:
 
 
 def daily_extracts(snapshots: DataFrame) -> DataFrame:
-    """Rows of each day's extract: per snapshot_date, its newest workbook's rows of that day."""
-    winners = newest_files(snapshots, "extract_name", "extracted_at", ["snapshot_date"])
-    return snapshots.join(winners.select("snapshot_date", "extract_name"),
-                          ["snapshot_date", "extract_name"], "left_semi")
+    """Rows of each day's extract: per snapshot_date, its newest workbook's rows of that day.
+
+    Only the winning file name of each day is collected; the rows are filtered at the scan.
+    """
+    winners = newest_files(snapshots, "extract_name", "extracted_at", ["snapshot_date"]).collect()
+    days: dict[str, list] = {}
+    for row in winners:
+        days.setdefault(row["extract_name"], []).append(row["snapshot_date"])
+    chosen = [F.struct(F.lit(day).alias("snapshot_date"), F.lit(name).alias("extract_name"))
+              for name, own in days.items() for day in own]
+    return (snapshots.where(F.col("extract_name").isin(list(days)))
+            .where(F.struct("snapshot_date", "extract_name").isin(chosen)))
 
 
 def latest_rosters(rosters: DataFrame, sheets: dict | None = None) -> DataFrame:

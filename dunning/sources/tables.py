@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -28,17 +29,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+class NoSharedFolder(RuntimeError):
+    """A cluster session names no folder for state that all executors share."""
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for state and checkpoints, named by ``spark.checkpoint.dir``.
 
-    On a cluster this is a shared file system every executor sees. Only when the
-    session names none (a local test session) is a fresh private folder made and
-    registered as the checkpoint folder.
+    On a cluster this is a shared file system every executor sees, and a session that
+    names none is an error. A local session gets a fresh private folder, registered as
+    its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise NoSharedFolder("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="dunning-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from .. import config as C
@@ -36,7 +36,6 @@ from ..sources.state import VersionedTable
 
 DIGEST = "contact_digest"
 SEEN_DAY = "seen_day"
-BATCH = "batch"
 
 
 def contact_digest(cols=C.CONTACT_COLUMNS) -> Column:
@@ -57,67 +56,44 @@ def first_copies(batch: DataFrame) -> DataFrame:
 
 
 class SeenContacts:
-    """Digests of contacts already taken in: one table partitioned by batch label
-    and by the contact's parsed day.
-
-    A batch's rows are committed as its own partitions with dynamic partition
-    overwrite, so they appear at job commit or not at all, and a replayed batch
-    replaces only its own partitions. Copies of one contact share its date text,
-    hence its day, so a batch probes only the partitions of the days it contains
-    (undated contacts share one partition): the state read per batch follows the
-    batch's date range, not the whole history.
+    """Contacts already taken in, with their digests: one committed version per batch.
+
+    A version counts only once its write has completed, so a batch that was stopped
+    halfway is written anew. Rows are sorted by the contact's parsed day within a file.
+    Copies of one contact share its date text, hence its day, so a batch reads of the
+    history only the row groups of the days it contains.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        """``schema`` is that of the feed."""
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _exists(self, sub: str = "") -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root + sub)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
-
-    def _table(self, schema: StructType) -> DataFrame:
-        full = StructType(list(schema.fields) + [StructField(BATCH, StringType())])
-        return self.spark.read.schema(full).parquet(self.root)
-
-    def new_rows(self, copies: DataFrame, label: str, days: list | None = None) -> DataFrame:
-        """Rows of ``copies`` whose digest was not seen before ``label``; saved as seen.
-
-        ``days`` may name the parsed contact days the batch holds (``None`` for
-        undated rows); when omitted they are read from the batch.
-        """
-        dated = copies.withColumn(SEEN_DAY, parse_day(F.col("contact_date")))
-        if not self._exists(f"/{BATCH}={label}"):
-            fresh = dated
-            if self._exists():
-                if days is None:
-                    days = [r[0] for r in dated.select(SEEN_DAY).distinct().collect()]
-                dated_days = [d for d in days if d is not None]
-                keep = F.col(SEEN_DAY).isin(dated_days) if dated_days else F.lit(False)
-                if any(d is None for d in days):
-                    keep = keep | F.col(SEEN_DAY).isNull()
-                seen = (self._table(dated.schema).where((F.col(BATCH) < label) & keep)
-                        .select(F.col(SEEN_DAY).alias("_day"), F.col(DIGEST).alias("_digest")))
-                # Undated contacts share the NULL day, so the day must match NULL to NULL.
-                fresh = dated.join(seen, dated[SEEN_DAY].eqNullSafe(seen["_day"])
-                                   & (dated[DIGEST] == seen["_digest"]), "left_anti")
-            (fresh.withColumn(BATCH, F.lit(label)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH, SEEN_DAY)
-             .parquet(self.root))
-        return self.batch_rows(label, dated.schema)
-
-    def batch_rows(self, label: str, schema: StructType) -> DataFrame:
-        if not self._exists():
-            return self.spark.createDataFrame([], schema)
-        return self._table(schema).where(F.col(BATCH) == label).select(*schema.fieldNames())
-
-    def all_rows(self, schema: StructType) -> DataFrame:
-        """Every distinct contact taken in so far, once."""
-        if not self._exists():
-            return self.spark.createDataFrame([], schema)
-        return self._table(schema).select(*schema.fieldNames())
+        self.table = VersionedTable(spark, root)
+        self.schema = self._dated(first_copies(spark.createDataFrame([], schema))).schema
+
+    @staticmethod
+    def _dated(copies: DataFrame) -> DataFrame:
+        return copies.withColumn(SEEN_DAY, parse_day(F.col("contact_date")))
+
+    def all_rows(self, before: str | None = None) -> DataFrame:
+        """Every distinct contact taken in so far, or before batch ``before``, once."""
+        paths = [self.table.path(v) for v in self.table.versions() if before is None or v < before]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def new_rows(self, copies: DataFrame, label: str) -> DataFrame:
+        """Rows of ``copies`` whose digest was not seen before ``label``; saved as seen."""
+        if label not in self.table.versions():
+            fresh = dated = self._dated(copies)
+            if self.table.latest(before=label) is not None:
+                days = [r[0] for r in dated.select(SEEN_DAY).distinct().collect()]
+                same_days = F.col(SEEN_DAY).isin([d for d in days if d is not None])
+                if None in days:
+                    same_days = same_days | F.col(SEEN_DAY).isNull()
+                seen = self.all_rows(before=label).where(same_days).select(F.col(DIGEST).alias("_digest"))
+                fresh = dated.join(seen, F.col(DIGEST) == F.col("_digest"), "left_anti")
+            self.table.commit(fresh.sortWithinPartitions(SEEN_DAY), label)
+        return self.table.read(label, self.schema)
 
 
 def summary_delta(scored: DataFrame) -> DataFrame:
@@ -161,25 +137,25 @@ def finalise_summary(state: DataFrame, as_of: _dt.date = C.DEFAULT_CONFIG.as_of,
 class IncrementalContactSummary:
     """Per-member contact summary kept current batch by batch under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, response_map: DataFrame):
-        self.seen = SeenContacts(spark, f"{root}/seen")
+    def __init__(self, spark: SparkSession, root: str, response_map: DataFrame, schema: StructType):
+        self.seen = SeenContacts(spark, f"{root}/seen", schema)
         self.state = VersionedTable(spark, f"{root}/summary")
-        # Checked once; every batch reuses the same broadcast decision.
         self.mapping = prepare_response_map(response_map)
 
-    def apply(self, batch: DataFrame, label: str, days: list | None = None) -> None:
+    def _delta(self, contacts: DataFrame) -> DataFrame:
+        return summary_delta(score_with(contacts.select(*C.CONTACT_COLUMNS), self.mapping))
+
+    def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch of raw contact rows; a committed label is skipped."""
         if label in self.state.versions():
             return
-        fresh = self.seen.new_rows(first_copies(batch), label, days)
-        delta = summary_delta(score_with(fresh.select(*C.CONTACT_COLUMNS), self.mapping))
+        delta = self._delta(self.seen.new_rows(first_copies(batch), label))
         previous = self.state.latest(before=label)
         old = None if previous is None else self.state.read(previous)
         self.state.commit(merge_summaries(old, delta), label)
 
     def current(self, as_of: _dt.date = C.DEFAULT_CONFIG.as_of,
-                skip_null_dates: bool = False) -> DataFrame | None:
+                skip_null_dates: bool = False) -> DataFrame:
         latest = self.state.latest()
-        if latest is None:
-            return None
-        return finalise_summary(self.state.read(latest), as_of, skip_null_dates)
+        state = self._delta(self.seen.all_rows()) if latest is None else self.state.read(latest)
+        return finalise_summary(state, as_of, skip_null_dates)

@@ -57,22 +57,19 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
 class StreamDedup:
     """Emits each distinct contact once, with the load time of its first copy."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.seen = SeenContacts(spark, f"{root}/seen")
-        self.schema = None
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.seen = SeenContacts(spark, f"{root}/seen", schema)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.seen.new_rows(first_copies(batch), _label(batch_id))
-        self.schema = rows.schema
+        self.seen.new_rows(first_copies(batch), _label(batch_id))
 
     def emitted(self) -> DataFrame:
-        return self.seen.all_rows(self.schema).select(*C.CONTACT_COLUMNS, "first_loaded_at")
+        return self.seen.all_rows().select(*C.CONTACT_COLUMNS, "first_loaded_at")
 
 
 def stream_dedup(spark: SparkSession, log_path: str, schema: StructType, root: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    job = StreamDedup(spark, f"{root}/state")
+    job = StreamDedup(spark, f"{root}/state", schema)
     run_to_end(file_feed(spark, log_path, schema, max_files_per_trigger), job.handle,
                f"{root}/checkpoint")
     return job.emitted()
@@ -84,9 +81,9 @@ class DailyContactCounts:
     """Distinct contacts per contact day and channel; first copies loaded more than
     ``lateness`` after the end of their contact day (or undated) go to a side table."""
 
-    def __init__(self, spark: SparkSession, root: str, lateness: _dt.timedelta):
+    def __init__(self, spark: SparkSession, root: str, lateness: _dt.timedelta, schema: StructType):
         self.spark = spark
-        self.seen = SeenContacts(spark, f"{root}/seen")
+        self.seen = SeenContacts(spark, f"{root}/seen", schema)
         self.counts = VersionedTable(spark, f"{root}/counts")
         self.late = VersionedTable(spark, f"{root}/late")
         self.lateness_seconds = int(lateness.total_seconds())
@@ -116,6 +113,8 @@ class DailyContactCounts:
 
     def result(self) -> DataFrame:
         parts = self._all(self.counts)
+        if parts is None:
+            return self.spark.createDataFrame([], "contact_day date, channel string, contacts bigint")
         return (parts.groupBy("contact_day", "channel")
                 .agg(F.sum("contacts").cast("bigint").alias("contacts")))
 
@@ -126,7 +125,7 @@ class DailyContactCounts:
 def stream_daily_counts(spark: SparkSession, log_path: str, schema: StructType, root: str,
                         lateness: _dt.timedelta = _dt.timedelta(days=10),
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    job = DailyContactCounts(spark, f"{root}/state", lateness)
+    job = DailyContactCounts(spark, f"{root}/state", lateness, schema)
     run_to_end(file_feed(spark, log_path, schema, max_files_per_trigger), job.handle,
                f"{root}/checkpoint")
     return job.result()
@@ -138,7 +137,7 @@ def stream_contact_summary(spark: SparkSession, log_path: str, schema: StructTyp
                            response_map: DataFrame, root: str,
                            as_of: _dt.date = C.DEFAULT_CONFIG.as_of,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    state = IncrementalContactSummary(spark, f"{root}/state", response_map)
+    state = IncrementalContactSummary(spark, f"{root}/state", response_map, schema)
     run_to_end(file_feed(spark, log_path, schema, max_files_per_trigger),
                lambda batch, batch_id: state.apply(batch, _label(batch_id)),
                f"{root}/checkpoint")
@@ -146,66 +145,73 @@ def stream_contact_summary(spark: SparkSession, log_path: str, schema: StructTyp
 
 
 def summary_by_load_day(spark: SparkSession, log: DataFrame, response_map: DataFrame,
-                        root: str, as_of: _dt.date = C.DEFAULT_CONFIG.as_of) -> DataFrame:
-    """Merge the log into a stored summary one load day at a time, oldest first.
-
-    Days already merged are skipped, so a stopped run resumes after its last
-    merged day and rerunning a merged day changes nothing.
+                        root: str, as_of: _dt.date = C.DEFAULT_CONFIG.as_of,
+                        days_per_merge: int = 60) -> DataFrame:
+    """Merge newly loaded days of the log into a stored summary, oldest first.
+
+    A run reads only the load days that have other row counts than when they were last
+    merged, so rows that land late for a merged day are taken in as well. Of these days it
+    merges the contacts not seen before. A backlog is merged ``days_per_merge`` days at a
+    time, and a stopped run resumes after its last merge.
     """
-    state = IncrementalContactSummary(spark, root, response_map)
+    state = IncrementalContactSummary(spark, root, response_map, log.schema)
+    merged = VersionedTable(spark, f"{root}/merged-days")
     load_day = F.to_date("loaded_at")
-    # Per load day, the contact days it holds: one small calendar-bounded list,
-    # gathered once so each day's probe of the seen state needs no extra job.
-    contact_day = parse_day(F.col("contact_date"))
-    plan = (log.groupBy(load_day.alias("d"))
-            .agg(F.collect_set(contact_day).alias("days"),
-                 F.max(contact_day.isNull()).alias("undated"))
-            .orderBy("d").collect())
-    done = set(state.state.versions())
-    for row in plan:
-        day = row["d"]
-        if day.isoformat() in done:
-            continue
-        start = _dt.datetime.combine(day, _dt.time())
-        # A range on the raw column, so the scan can skip row groups of other days.
-        rows = log.where((F.col("loaded_at") >= F.lit(start))
-                         & (F.col("loaded_at") < F.lit(start + _dt.timedelta(days=1))))
-        state.apply(rows, day.isoformat(), list(row["days"]) + ([None] if row["undated"] else []))
+
+    def next_label() -> str:
+        return _label(len(state.state.versions()))
+
+    if next_label() in state.seen.table.versions():      # saved as seen, but stopped before the merge
+        state.apply(log, next_label())
+    latest = merged.latest()
+    known = {} if latest is None else {r["day"]: r["log_rows"] for r in merged.read(latest).collect()}
+    counts = log.groupBy(load_day.alias("day")).agg(F.count(F.lit(1)).alias("log_rows")).orderBy("day").collect()
+    waiting = [r for r in counts if known.get(r["day"]) != r["log_rows"]]
+    for at in range(0, len(waiting), days_per_merge):
+        part = waiting[at:at + days_per_merge]
+        label = next_label()
+        state.apply(log.where(load_day.isin([r["day"] for r in part])), label)
+        known |= {r["day"]: r["log_rows"] for r in part}
+        merged.commit(spark.createDataFrame(list(known.items()), "day date, log_rows long").coalesce(1),
+                      label, replace=True)
     return state.current(as_of)
 
 
 # --- first-seen registry ------------------------------------------------------------
 
 class RegistryFeed:
-    """Advances the first-seen registry with each arriving extract file, in file order."""
+    """Advances the first-seen registry with each arriving extract file, in file order.
+
+    Each file is one committed version that holds only the rows it added.
+    """
 
     def __init__(self, spark: SparkSession, root: str, seed: DataFrame,
                  client_types=C.CLIENT_TYPES):
+        self.spark = spark
         self.versions = VersionedTable(spark, root)
         self.seed = account_columns(seed)
         self.client_types = client_types
 
     def current(self) -> DataFrame:
-        latest = self.versions.latest()
-        return self.seed if latest is None else self.versions.read(latest)
+        paths = [self.versions.path(v) for v in self.versions.versions()]
+        if not paths:
+            return self.seed
+        return self.seed.unionByName(self.spark.read.schema(self.seed.schema).parquet(*paths))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        label = _label(batch_id)
-        if label in self.versions.versions():
-            return
-        previous = self.versions.latest(before=label)
-        registry = self.seed if previous is None else self.versions.read(previous)
-        rows = batch.where(is_workbook(F.col("extract_name")))
-        file_time = rows.groupBy("extract_name").agg(F.max("extracted_at").alias("_file_time"))
-        cands = newly_overdue_rows(rows, self.client_types).join(file_time, "extract_name")
-        order = F.struct("_file_time", "extract_name")
-        first = (cands.groupBy("member_id").agg(F.min(order).alias("_first"))
-                 .withColumnRenamed("member_id", "_m"))
-        entering = (cands.join(first, cands["member_id"].eqNullSafe(first["_m"])
-                               & (order == F.col("_first")), "left_semi"))
-        known = registry.select(F.col("member_id").alias("_known"))
-        new = entering.join(known, entering["member_id"].eqNullSafe(known["_known"]), "left_anti")
-        self.versions.commit(registry.unionByName(account_columns(new)), label)
+        # One row per extract file: its name and time, to apply the files in order.
+        files = (batch.where(is_workbook(F.col("extract_name"))).groupBy("extract_name")
+                 .agg(F.max("extracted_at").alias("file_time"))
+                 .orderBy("file_time", "extract_name").collect())
+        for place, file in enumerate(files):
+            label = f"{_label(batch_id)}-{place:06d}"
+            if label in self.versions.versions():
+                continue
+            rows = batch.where(F.col("extract_name") == F.lit(file["extract_name"]))
+            entering = newly_overdue_rows(rows, self.client_types)
+            known = self.current().select(F.col("member_id").alias("_known")).distinct()
+            new = entering.join(known, entering["member_id"].eqNullSafe(known["_known"]), "left_anti")
+            self.versions.commit(account_columns(new), label)
 
 
 def stream_registry(spark: SparkSession, snapshots_path: str, schema: StructType,

@@ -138,7 +138,7 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     feed = f"{scratch}/feed"
     _write_feed(feed, BATCHES)
     log = spark.read.parquet(feed)
-    state = IncrementalContactSummary(spark, f"{scratch}/state", _map(spark))
+    state = IncrementalContactSummary(spark, f"{scratch}/state", _map(spark), log.schema)
     first, second = log.where("loaded_at < '2025-07-04'"), log.where("loaded_at >= '2025-07-04'")
     state.apply(first, "000000000000")
     state.apply(second, "000000000001")
@@ -146,12 +146,47 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     # A crash after the commits: the same batches are handed over again.
     state.apply(second, "000000000001")
     state.apply(first, "000000000000")
-    again = IncrementalContactSummary(spark, f"{scratch}/state", _map(spark))
+    again = IncrementalContactSummary(spark, f"{scratch}/state", _map(spark), log.schema)
     again.apply(second, "000000000001")
     assert _bag(state.current(AS_OF)) == before == _bag(again.current(AS_OF))
     assert before == _bag(_batch_summary(spark, feed))
 
 
+def test_part_saved_batch_is_written_anew(spark, scratch):
+    feed, work = f"{scratch}/feed", f"{scratch}/job"
+    _write_feed(feed, BATCHES[:1])
+    schema = spark.read.parquet(feed).schema
+    # What a stop in the middle of saving the first batch leaves: files without a commit marker.
+    part = f"{work}/state/seen/v=000000000000/t0"
+    os.makedirs(part)
+    pq.write_table(_table(BATCHES[0][:1]), f"{part}/part-0.parquet")
+    assert feeds.stream_dedup(spark, feed, schema, work).count() == 3
+
+
+def test_restart_without_new_files_and_empty_feeds(spark, scratch):
+    feed, empty = f"{scratch}/feed", f"{scratch}/empty"
+    _write_feed(feed, BATCHES)
+    _write_feed(empty, [])
+    schema = spark.read.parquet(feed).schema
+    first = _bag(feeds.stream_dedup(spark, feed, schema, f"{scratch}/job"))
+    assert _bag(feeds.stream_dedup(spark, feed, schema, f"{scratch}/job")) == first
+    assert feeds.stream_dedup(spark, empty, schema, f"{scratch}/a").count() == 0
+    assert feeds.stream_daily_counts(spark, empty, schema, f"{scratch}/b").count() == 0
+    assert feeds.stream_contact_summary(spark, empty, schema, _map(spark), f"{scratch}/c").count() == 0
+
+
+def test_rows_that_land_late_for_a_merged_day_are_merged(spark, scratch):
+    feed, work = f"{scratch}/feed", f"{scratch}/inc"
+    late = [("12", "01/07/2025", None, "BUZON", "DISCADOR", _ts(1, 23))]
+    _write_feed(feed, BATCHES)
+    feeds.summary_by_load_day(spark, spark.read.parquet(feed), _map(spark), work, AS_OF, days_per_merge=2)
+    _write_feed(feed, [*BATCHES, late])
+    log = spark.read.parquet(feed)
+    got = feeds.summary_by_load_day(spark, log, _map(spark), work, AS_OF)
+    assert _bag(got) == _bag(_batch_summary(spark, feed))
+    assert _bag(feeds.summary_by_load_day(spark, log, _map(spark), work, AS_OF)) == _bag(got)
+
+
 def test_registry_stream_one_file_per_batch_matches_closed_form(spark, data_dir, scratch):
     import duckdb
 
