@@ -8,7 +8,7 @@ report and publish it as the run day's partition.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,9 @@ from ..operators.enrichment import attach_profile, attach_tenure, latest_admissi
 from ..operators.portfolio import channel_worklist, classify_accounts, eligible_portfolio
 from ..sources import tables as T
 from ..sources.publish import REPORT_DATE, publish_report, read_reports
-from ..sources.selection import latest_extract, latest_profiles, latest_rosters
+from ..sources.selection import daily_extracts, latest_extract, latest_profiles, latest_rosters
 from ..sources.state import VersionedTable
-from .cohort import RegistryStore, update_cohort
+from .cohort import RegistryStore, snapshot_days, update_cohort
 from .contact_summary import summarise_contacts
 from .monitoring import response_map_duplicates
 
@@ -94,24 +94,33 @@ class ReportRun:
 
 
 def run_daily_report(spark: SparkSession, data_root: str, state_root: str, report_table: str,
-                     cfg: ReportConfig = C.DEFAULT_CONFIG) -> ReportRun:
+                     cfg: ReportConfig = C.DEFAULT_CONFIG, replay: bool = False) -> ReportRun:
     """Run the daily report job for ``cfg.as_of``.
 
     ``data_root`` holds the landed tables; ``state_root`` the registry and the
     saved contact summaries; ``report_table`` receives the day's partition. With
     ``cfg.require_unique_responses`` a response listed twice in the map stops
     the run before anything is written, instead of multiplying contacts. A rerun on the
-    same day uses the newest extract and contacts and replaces the day's report.
+    same day uses the newest extract and contacts and replaces the day's report. With
+    ``replay`` the run sees only the day's own extract and what had arrived by that day.
     """
+    arrival = {T.CONTACT_LOG: "loaded_at", T.PROGRAMME_ROSTERS: "file_modified", T.MEMBER_PROFILES: "file_modified"}
+
     def read(name: str) -> DataFrame:
-        return T.read_table(spark, data_root, name)
+        table = T.read_table(spark, data_root, name)
+        if replay and name in arrival:
+            return table.where(F.to_date(arrival[name]) <= F.lit(cfg.as_of))
+        return table
 
     if cfg.require_unique_responses:
         repeated = response_map_duplicates(read(T.RESPONSE_MAP)).select("response").first()
         if repeated is not None:
             raise DuplicateLookupKey(
                 f"response {repeated['response']!r} is listed more than once in the response map")
-    extract = latest_extract(read(T.ACCOUNT_SNAPSHOTS))
+    snapshots = read(T.ACCOUNT_SNAPSHOTS)
+    if replay:
+        snapshots = snapshots.where(F.col("snapshot_date") == F.lit(cfg.as_of))
+    extract = latest_extract(snapshots)
     store = RegistryStore(spark, f"{state_root}/registry", read(T.OVERDUE_REGISTRY))
     cohort = update_cohort(store, extract, cfg)
     summaries = VersionedTable(spark, f"{state_root}/contact_summary")
@@ -134,3 +143,20 @@ def run_daily_report(spark: SparkSession, data_root: str, state_root: str, repor
                  .where(F.col(REPORT_DATE) == F.lit(cfg.as_of.isoformat()).cast("date"))
                  .select(*REPORT_COLUMNS))
     return ReportRun(published, cohort.registry)
+
+
+def backfill_reports(spark: SparkSession, data_root: str, state_root: str, report_table: str,
+                     cfg: ReportConfig = C.DEFAULT_CONFIG) -> DataFrame:
+    """Run the daily report for every extract day in order; return the report table.
+
+    Each run starts from the registry the day before saved. Finished days are skipped, so a
+    stopped backfill resumes; :func:`run_daily_report` with ``replay`` redoes a single day.
+    """
+    finished = VersionedTable(spark, f"{state_root}/finished-days")
+    days = snapshot_days(daily_extracts(T.read_table(spark, data_root, T.ACCOUNT_SNAPSHOTS)))
+    for day in days:
+        if day.isoformat() not in finished.versions():
+            run_daily_report(spark, data_root, state_root, report_table,
+                             replace(cfg, as_of=day, segment_month=None), replay=True)
+            finished.commit(spark.createDataFrame([(day,)], "report_date date"), day.isoformat())
+    return read_reports(spark, report_table).select(*REPORT_COLUMNS, REPORT_DATE)

@@ -29,11 +29,12 @@ from ..sources import tables as T
 from ..sources.publish import publish_report, read_reports
 from ..sources.state import VersionedTable
 from ..streaming import feeds
+from . import followup
 from . import monitoring as M
 from . import risk_model
 from .cohort import RegistryStore, backfill_registry, registry_growth, update_cohort
 from .contact_summary import scored_contacts as _scored, summarise_contacts
-from .daily_report import REPORT_COLUMNS, ReportInputs, build_report, run_daily_report
+from .daily_report import REPORT_COLUMNS, ReportInputs, backfill_reports, build_report, run_daily_report
 
 CFG = C.DEFAULT_CONFIG
 
@@ -457,6 +458,51 @@ def qa_sample_per_assignee(spark: SparkSession, root: str, k: int = 5, seed: int
                               ["member_id", "assignee", "campaign", "work_priority"])
 
 
+# --- following up on the worklist ---------------------------------------------
+
+def worklist_backfill(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Publish the worklist of every extract day in order; a stopped run resumes from its state."""
+    work = state or T.new_work_dir(spark, "worklist_backfill")
+    return backfill_reports(spark, root, f"{work}/state", f"{work}/reports", CFG)
+
+
+def call_list(spark: SparkSession, root: str) -> DataFrame:
+    """The dialer's call list: each worklist member's phone numbers with the member's priority."""
+    numbers = VersionedTable(spark, T.new_work_dir(spark, "call_list")).commit(
+        followup.phone_numbers(_report(Inputs(spark, root))), CFG.as_of.isoformat())
+    return followup.call_list(numbers)
+
+
+def worklist_exclusions(spark: SparkSession, root: str) -> DataFrame:
+    """Which filter keeps lines of the run extract off the worklist."""
+    i = Inputs(spark, root)
+    return followup.worklist_exclusions(_extract(i), P.channel_worklist(_eligible(i)), CFG)
+
+
+def member_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign and bucket of every member as runs of extract days."""
+    return followup.member_state_history(spark, Inputs(spark, root).account_snapshots)
+
+
+def recovery_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Falls of arrears between daily extracts, each with the contact that preceded it."""
+    i = Inputs(spark, root)
+    columns = ["agent", "channel", "response", "debtor_id", "contact_date", "promise_date"]
+    scored = K.score_contacts(K.distinct_records(i.contact_log, columns), i.response_map)
+    return followup.recovery_attribution(spark, i.account_snapshots, scored)
+
+
+def contact_log_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Repair quarantined contacts; save the usable ones as contacts and the others as quarantine."""
+    i = Inputs(spark, root)
+    work, day = T.new_work_dir(spark, "contact_repair"), CFG.as_of.isoformat()
+    flagged = M.quarantine_flags(K.dedup_contacts(i.contact_log), i.response_map)
+    repaired = VersionedTable(spark, f"{work}/all").commit(followup.repaired_contacts(flagged, i.response_map), day)
+    VersionedTable(spark, f"{work}/contacts").commit(followup.as_contacts(repaired), day)
+    VersionedTable(spark, f"{work}/quarantine").commit(repaired.where("not usable"), day)
+    return repaired
+
+
 # --- streams and incremental maintenance ---------------------------------------
 
 def _schema(i: Inputs, name: str):
