@@ -5,8 +5,9 @@ permuted by a keyed Feistel network over all strings of the same format: digits
 digits, letters stay letters of their script, hexadecimal stays hexadecimal. So different
 entities keep different surrogates and the same entity has the same one everywhere,
 however it is written. Known first names are permuted within the names of their gender
-and script; other names keep vowels, consonants and their last letter. A surrogate that
-happens to be some other document's real entity is drawn again.
+and script; other names keep vowels, consonants and the last letter of longer words, and
+letters of scripts without such classes become letters nearby in their script. A surrogate that happens to be some other document's real entity is
+drawn again, until a free one is found.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +32,32 @@ FIRST_NAMES = {
     "male cyrillic": "Алексей Андрей Борис Виктор Дмитрий Иван Михаил Николай Павел Сергей",
 }
 # Letters that a letter may become: vowels and consonants of each script.
-LETTER_CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρσταφχψ",
-                  "áéíóúàèìòùâêîôûäëïöü")
-
-_TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|г-н|г-жа)"
+LETTER_CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "ёй", "ьъ", "αεηιουω",
+                  "βγδζθκλμνξπρστφχψ", "áéíóúàèìòùâêîôûäëïöü", "çñß", "ãõåøæœ")
+
+_TITLE_WORDS = "Mr Mrs Ms Miss Dr Herr Frau Monsieur Madame Mme Señor Señora г-н г-жа".split()
+_TITLES = "(?:" + "|".join(_TITLE_WORDS + [t.upper() for t in _TITLE_WORDS if t != "Ms"]) + r"|MS(?=\.))"
+
+
+def _by_first_letter(words: list[str], head: str) -> str:
+    """A pattern of words, also in capitals, with ``head`` (a format) for the first letter of each group."""
+    tails: dict[str, list[str]] = {}
+    for word in words:
+        tails.setdefault(word[0], []).append(word[1:])
+        tails.setdefault(word[0].upper(), []).append(word[1:].upper())
+    return "(?:" + "|".join(f"{head.format(first)}(?:{'|'.join(rest)})" for first, rest in tails.items()) + ")"
+
+
+_FIRST_NAME_WORDS = " ".join(FIRST_NAMES.values()).split()
+# Letters with the marks that some scripts write as characters of their own; capitals include letters without case.
+_LETTER = r"(?:[^\W\d_]|[\u0300-\u036f\u0591-\u05c7\u0610-\u065f\u0900-\u0963\u0971-\u0dff\u0e30-\u0e4f])"
+_CAPITAL = r"[^\W\d_a-zß-öø-ÿа-џα-ώ]"
+_INITIAL = rf"{_CAPITAL}\."
+# A capitalised word that is no part of a name ends it, as in headings.
+_NO_NAME = (r"(?!(?i:and|or|of|the|in|on|at|to|for|from|with|by|is|was|has|will|your|our|this|that|und|oder|der|die|das|ist"
+            r"|et|ou|le|la|les|est|y|o|el|los|и|или|в|на)(?![\w'’]))")
+_NAME_PART = rf"{_NO_NAME}(?:{_CAPITAL}['’])?{_CAPITAL}{_LETTER}++(?:[-'’]{_CAPITAL}{_LETTER}++)*"
+_FIRST_NAME = rf"{_by_first_letter(_FIRST_NAME_WORDS, "{}")}(?=[ \u00a0-](?:{_INITIAL} ?)*{_NAME_PART})"
 _PATTERNS = {
     "secret": r"(?i:\b(?:api[_-]?key|access[_-]?key|token|secret|password|passwd)\b[\"']?\s*[=:]\s*[\"']?)"
               r"(?P<secret>[A-Za-z0-9+/_.-]{6,})",
@@ -46,10 +70,14 @@ _PATTERNS = {
     "phone": r"(?<![\w.])(?P<phone>\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
              r"|\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
              r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w|\.\d)",
-    "name": _TITLES + r"\.?[ \u00a0](?P<name>[^\W\d_a-z][^\W\d_A-Z]+(?: [^\W\d_a-z][^\W\d_A-Z]+){0,2})",
 }
-_TRIGGER = re.compile(r"@|\d|" + _TITLES + r"|(?i:token|secret|passw|key)")
-_NAME_WORD = re.compile(r"[^\W\d_]+")
+_TRIGGER = re.compile(r"@|\d|(?i:token|secret|passw|key)")
+# Names are looked for only where a title or a first name stands; a pattern that starts with a set is searched fast.
+_NAME_START = re.compile("[" + "".join({w[0] for w in _TITLE_WORDS + _FIRST_NAME_WORDS} | {"Г"}) + "]"
+                         + _by_first_letter(_TITLE_WORDS + _FIRST_NAME_WORDS, "(?<={})") + r"[ \u00a0.-]")
+_NAME = re.compile(rf"(?<!\w)(?:{_TITLES}\.?[ \u00a0]|(?={_FIRST_NAME}))"
+                   rf"(?P<name>(?:{_INITIAL} ?)*{_NAME_PART}(?:[ \u00a0](?:{_INITIAL} ?)*{_NAME_PART}){{0,2}})")
+_NAME_WORD = re.compile(rf"{_LETTER}+")
 
 
 def _compiled() -> re.Pattern:
@@ -61,6 +89,17 @@ def _compiled() -> re.Pattern:
 _ENTITY = _compiled()
 
 
+def _letter_class(letter: str) -> str | None:
+    """The letters that a letter may become; None for marks and signs."""
+    own = next((s for s in LETTER_CLASSES if letter in s), None)
+    if own or not letter.isalpha():
+        return own
+    kind, script = unicodedata.category(letter), unicodedata.name(letter, "").split(" ")[0]
+    block = map(chr, range(ord(letter) & ~255, (ord(letter) | 255) + 1))
+    return "".join(c for c in block if c == c.lower() and unicodedata.category(c) == kind
+                   and unicodedata.name(c, "").split(" ")[0] == script and not any(c in s for s in LETTER_CLASSES))
+
+
 class Surrogates:
     """Keyed, format-keeping replacements. ``again`` counts draws after a collision."""
 
@@ -112,7 +151,7 @@ class Surrogates:
             value = self._number(value, 1 << 32, label)
             return ".".join(str(value >> s & 255) for s in (24, 16, 8, 0))
         if kind == "name":
-            return " ".join(self._name(w, again) for w in core.split(" "))
+            return _NAME_WORD.sub(lambda m: self._name(m[0], again), core)
         digits, small, large = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
         if kind in ("hex", "secret") and re.fullmatch(r"[0-9a-f]+", core):
             return self._spell(core, ["0123456789abcdef"] * len(core), label)
@@ -135,8 +174,8 @@ class Surrogates:
         if (known := self.names.get(word.capitalize())) is not None:
             names, at = known
             return names[(self._number(at, len(names), f"first|{names[0]}|{again}"))].lower()
-        classes = [next((s for s in LETTER_CLASSES if c in s), None) for c in word]
-        if len(word) > 3:
+        classes = [_letter_class(c) for c in word]
+        if len(word) > 3 and any(word[-1] in s for s in LETTER_CLASSES):
             classes[-1] = None
         return self._spell(word, classes, f"last|{len(word)}|{again}")
 
@@ -147,54 +186,63 @@ class Surrogates:
         if kind == "ip":
             return made
         if kind == "name":
-            made = made.replace(" ", "")
-        elif kind not in ("phone", "card", "ssn", "iban"):
+            parts = iter(_NAME_WORD.findall(made))
+            return _NAME_WORD.sub(lambda m: next(parts).upper() if m[0].isupper() else next(parts).capitalize(), entity)
+        if kind not in ("phone", "card", "ssn", "iban"):
             return made.upper() if core != entity and entity.isupper() else made
         letters = iter(made)
-        out = [next(letters, "") if c.isalnum() else c for c in entity] if kind != "name" else None
-        if out is None:
-            return " ".join(w.upper() if o.isupper() else w.capitalize()
-                            for o, w in zip(entity.split(" "), self.plain(kind, core, again).split(" ")))
+        out = [next(letters, "") if c.isalnum() else c for c in entity]
         return "".join(c.upper() if o.isupper() else c for c, o in zip(out, entity))
 
 
+def _found(text: str | None) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of each entity, in order; of two that overlap the first counts."""
+    if not text:
+        return []
+    found = []
+    if _TRIGGER.search(text):
+        for match in _ENTITY.finditer(text):
+            kind = match.lastgroup if match.lastgroup != "gap" else "card"
+            found.append((kind, *match.span(kind)))
+    names = [m.span("name") for start in _NAME_START.finditer(text) if (m := _NAME.match(text, start.start()))]
+    if not names:
+        return found
+    apart, end = [], 0
+    for one in sorted(found + [("name", *span) for span in names], key=lambda f: f[1]):
+        if one[1] >= end:
+            apart.append(one)
+            end = one[2]
+    return apart
+
+
 def entities(text: str | None) -> list[tuple[str, str]]:
     """(kind, entity as written) of each find in a whole text, in order."""
-    if not text or not _TRIGGER.search(text):
-        return []
-    return [(m.lastgroup if m.lastgroup != "gap" else "card", m[m.lastgroup if m.lastgroup != "gap" else "card"])
-            for m in _ENTITY.finditer(text)]
+    return [(kind, text[start:end]) for kind, start, end in _found(text)]
 
 
 def replaced(text: str | None, surrogates: Surrogates, again: dict[str, int]) -> tuple[str | None, int]:
     """The text with surrogates, and how many entities were replaced.
 
-    Parts of a name found behind a title are replaced wherever the text repeats them.
+    Parts of a name that was found are replaced wherever the text repeats them, also in capitals.
     """
-    if not text or not _TRIGGER.search(text):
+    found = _found(text)
+    if not found:
         return text, 0
-    count, known = 0, {}
-
-    def swap(match: re.Match) -> str:
-        nonlocal count
-        kind = match.lastgroup if match.lastgroup != "gap" else "card"
-        entity = match[kind]
-        count += 1
+    known, out, at = {}, [], 0
+    for kind, start, end in found:
+        entity = text[start:end]
         made = surrogates.written(kind, entity, again.get(f"{kind}:{surrogates.canonical(kind, entity)}", 0))
         if kind == "name":
-            known.update((o, n) for o, n in zip(entity.split(" "), made.split(" ")) if len(o) > 2)
-        start, end = match.span(kind)
-        return text[match.start():start] + made + text[end:match.end()]
-
-    out, at = [], 0
-    for match in _ENTITY.finditer(text):
-        out += [text[at:match.start()], swap(match)]
-        at = match.end()
+            for own, new in zip(_NAME_WORD.findall(entity), _NAME_WORD.findall(made)):
+                if len(own) > 2 or len(own) == 2 and own.lower() == own.upper():
+                    known.update({own.upper(): new.upper(), own.capitalize(): new.capitalize(), own: new})
+        out += [text[at:start], made]
+        at = end
     out.append(text[at:])
     if known:
         done = set(range(1, len(out), 2))
         out = [part if i in done else _NAME_WORD.sub(lambda m: known.get(m[0], m[0]), part) for i, part in enumerate(out)]
-    return "".join(out), count
+    return "".join(out), len(found)
 
 
 def collisions(documents: DataFrame, key: str, rounds: int = 5) -> DataFrame:
