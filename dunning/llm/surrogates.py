@@ -6,7 +6,8 @@ digits, letters stay letters of their script, hexadecimal stays hexadecimal. So
 entities keep different surrogates and the same entity has the same one everywhere,
 however it is written. Known first names are permuted within the names of their gender
 and script; other names keep vowels, consonants and the last letter of longer words, and
-letters of scripts without such classes become letters nearby in their script. A surrogate that happens to be some other document's real entity is
+letters of scripts without such classes become letters nearby in their script. No entity
+is its own surrogate. A surrogate that happens to be some other document's real entity is
 drawn again, until a free one is found.
 """
 
@@ -34,6 +35,9 @@ FIRST_NAMES = {
 # Letters that a letter may become: vowels and consonants of each script.
 LETTER_CLASSES = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "ёй", "ьъ", "αεηιουω",
                   "βγδζθκλμνξπρστφχψ", "áéíóúàèìòùâêîôûäëïöü", "çñß", "ãõåøæœ")
+NAME_DRAWS = 3        # draws of a first name from the list, before names are spelled from letters
+SAME_LENGTH_DRAWS = 8       # draws before names, addresses and secrets grow by a letter each time
+MOST_DRAWS = 60
 
 _TITLE_WORDS = "Mr Mrs Ms Miss Dr Herr Frau Monsieur Madame Mme Señor Señora г-н г-жа".split()
 _TITLES = "(?:" + "|".join(_TITLE_WORDS + [t.upper() for t in _TITLE_WORDS if t != "Ms"]) + r"|MS(?=\.))"
@@ -107,19 +111,33 @@ class Surrogates:
         self.key = key.encode()
         self.names = {n: (names, i) for names in map(str.split, FIRST_NAMES.values()) for i, n in enumerate(names)}
 
-    def _number(self, value: int, size: int, label: str) -> int:
-        """A keyed permutation of 0..size-1 without this value's fixed point, if size allows."""
+    def _keyed(self, text: str, bits: int) -> int:
+        """A number of so many bits that only the key's owner can tell."""
+        made = b"".join(hmac.digest(self.key, f"{text}|{part}".encode(), "sha256") for part in range(-(-bits // 256)))
+        return int.from_bytes(made, "big") & (1 << bits) - 1
+
+    def _shuffled(self, value: int, size: int, label: str, back: bool = False) -> int:
+        """A keyed permutation of 0..size-1, or its inverse."""
         half = max(1, (size - 1).bit_length() + 1 >> 1)
-        mask, start = (1 << half) - 1, value
-        while size > 1:
+        mask = (1 << half) - 1
+        while True:
             left, right = value >> half, value & mask
-            for turn in range(6):
-                made = hmac.digest(self.key, f"{label}|{turn}|{right}".encode(), "sha256")
-                left, right = right, left ^ int.from_bytes(made, "big") & mask
+            if back:
+                left, right = right, left
+            for turn in range(5, -1, -1) if back else range(6):
+                left, right = right, left ^ self._keyed(f"{label}|{turn}|{right}", half)
+            if back:
+                left, right = right, left
             value = left << half | right
-            if value < size and (value != start or size < 1000):
-                break
-        return value
+            if value < size:
+                return value
+
+    def _number(self, value: int, size: int, label: str) -> int:
+        """A keyed permutation of 0..size-1 that leaves no value in its place, if there are two."""
+        if size < 2:
+            return value
+        shift = 1 + self._keyed(f"{label}|shift", size.bit_length() + 64) % (size - 1)
+        return self._shuffled((self._shuffled(value, size, label) + shift) % size, size, label, back=True)
 
     def _spell(self, text: str, classes: list[str | None], label: str) -> str:
         """Permute the characters that have a class among all strings of the same classes."""
@@ -143,6 +161,11 @@ class Surrogates:
 
     def plain(self, kind: str, core: str, again: int = 0) -> str:
         """The surrogate of a canonical entity, itself canonical."""
+        longer = max(0, again - SAME_LENGTH_DRAWS)
+        if kind == "email":
+            core = "a" * longer + core
+        elif kind == "secret":
+            core += "a" * longer
         label = f"{kind}|{len(core)}|{again}"
         if kind == "ip":
             value = 0
@@ -151,7 +174,7 @@ class Surrogates:
             value = self._number(value, 1 << 32, label)
             return ".".join(str(value >> s & 255) for s in (24, 16, 8, 0))
         if kind == "name":
-            return _NAME_WORD.sub(lambda m: self._name(m[0], again), core)
+            return _NAME_WORD.sub(lambda m: self._name(m[0] + "a" * longer if len(m[0]) > 1 else m[0], again), core)
         digits, small, large = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
         if kind in ("hex", "secret") and re.fullmatch(r"[0-9a-f]+", core):
             return self._spell(core, ["0123456789abcdef"] * len(core), label)
@@ -171,7 +194,7 @@ class Surrogates:
         return self._spell(name, own, f"host|{len(name)}|{again}") + dot + top
 
     def _name(self, word: str, again: int) -> str:
-        if (known := self.names.get(word.capitalize())) is not None:
+        if again <= NAME_DRAWS and (known := self.names.get(word.capitalize())) is not None:
             names, at = known
             return names[(self._number(at, len(names), f"first|{names[0]}|{again}"))].lower()
         classes = [_letter_class(c) for c in word]
@@ -245,11 +268,12 @@ def replaced(text: str | None, surrogates: Surrogates, again: dict[str, int]) ->
     return "".join(out), len(found)
 
 
-def collisions(documents: DataFrame, key: str, rounds: int = 5) -> DataFrame:
+def collisions(documents: DataFrame, key: str) -> DataFrame:
     """Entities whose surrogate is a real entity of these documents: (entity, again).
 
     ``again`` is the number of the draw that no longer collides with a real entity or with
-    another surrogate. Only distinct entities are compared, by a join on their spelling.
+    another surrogate. Every entity gets one; if a format has no free value left, that is an
+    error. Only distinct entities are compared, by a join on their spelling.
     """
     def start():
         surrogates = Surrogates(key)
@@ -268,14 +292,17 @@ def collisions(documents: DataFrame, key: str, rounds: int = 5) -> DataFrame:
     pairs = saved(map_batches(documents.select("text"), start, "entity string, surrogate string").distinct(), "entities")
     real = pairs.select(F.col("entity").alias("surrogate"))
     taken, waiting, settled = pairs.select("surrogate").union(real), pairs.join(real, "surrogate", "left_semi"), None
-    for number in range(1, rounds + 1):
+    for number in range(1, MOST_DRAWS + 2):
         waiting = saved(waiting.select("entity"), "colliding-entities")
         if waiting.isEmpty():
             break
+        if number > MOST_DRAWS:
+            raise ValueError("some entities have no free surrogate of their format")
         drawn = saved(map_batches(waiting, redraw(number), "entity string, surrogate string"), "redrawn-entities")
-        free = drawn.join(taken, "surrogate", "left_anti").select("entity", F.lit(number).alias("again"))
+        first = drawn.groupBy("surrogate").agg(F.min("entity").alias("entity"))      # of two with one surrogate, one waits
+        free = saved(first.join(taken, "surrogate", "left_anti").select("entity", F.lit(number).alias("again")), "free-surrogates")
         settled = free if settled is None else settled.union(free)
-        taken, waiting = taken.union(drawn.select("surrogate")), drawn.join(taken, "surrogate", "left_semi")
+        taken, waiting = taken.union(drawn.select("surrogate")), waiting.join(free, "entity", "left_anti")
     return saved(settled, "settled-entities") if settled is not None else \
         pairs.sparkSession.createDataFrame([], "entity string, again int")
 
