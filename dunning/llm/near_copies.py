@@ -182,7 +182,14 @@ def near_copy_groups(documents: DataFrame, shingle: int = 4, radius: int = 4) ->
 
 
 def first_of_each_group(documents: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """One document of each group of near copies (that of the smallest doc_id), with its own columns."""
-    groups = near_copy_groups(documents, shingle, radius)
-    keep = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return documents.join(keep, "doc_id", "left_semi")
+    """Exactly one row of each group of near copies, with its own columns.
+
+    It is the row of the smallest doc_id. Rows that share a doc_id are told apart, so exact
+    copies leave one row. Rows without a doc_id take part too and come after all others.
+    """
+    rows = saved(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_copy_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, radius)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    keep = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row") \
+        .groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(keep, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -65,10 +65,18 @@ def test_near_copy_groups(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
     groups = {r["doc_id"]: r["component_id"] for r in near_copy_groups(frame).collect()}
     assert groups == {5: 3, 3: 3, 9: 3, 4: 4, 7: 7, 8: 7, 6: 6}
-    assert sorted(r["doc_id"] for r in first_of_each_group(frame).collect()) == [3, 4, 6, 6, 7]
+    assert sorted(r["doc_id"] for r in first_of_each_group(frame).collect()) == [3, 4, 6, 7]
     assert near_copy_groups(frame.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept_with_or_without_an_id(spark):
+    rows = [(None, "a text that only this row has"), (None, "one that two rows without id have"),
+            (None, "one that two rows without id have"), (None, "shared with a numbered row"),
+            (2, "shared with a numbered row"), (2, "another text under the same number")]
+    kept = first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[4], rows[5]], key=str)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(7, 7), (None, 1)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "u long, v long")).collect()))
