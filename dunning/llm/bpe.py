@@ -27,8 +27,11 @@ WORD_END = "</w>"
 # Words of Latin text (up to U+024F): endings after an apostrophe, letters, single digits, signs.
 _LATIN_NUMBER = "0-9²³¹¼½¾"
 _LATIN_LETTER = "a-zA-ZªµºÀ-ÖØ-öø-ɏ"
+_LATIN_SPACE = r"\t-\r \x85\xa0"      # the tokenizer's white space, which U+001C to U+001F are not
 _SPLIT = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LATIN_LETTER}]+|[{_LATIN_NUMBER}]"
-                    rf"|[^\s{_LATIN_LETTER}{_LATIN_NUMBER}]+")
+                    rf"|[^{_LATIN_SPACE}{_LATIN_LETTER}{_LATIN_NUMBER}]+")
+# Characters above that range, or whose lower case is.
+_NOT_LATIN = re.compile("[" + "".join(c for c in map(chr, range(0x250)) if max(c.lower()) > "\u024f") + "\u0250-\U0010ffff]")
 _ASCII = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
 
@@ -131,7 +134,7 @@ class WordTokenizer:
         """The normalised words of a text, in byte letters."""
         if text.isascii() and text.isprintable():
             return _ASCII.findall(text.lower())
-        if max(text, default="") > "\u024f":        # other scripts: the library's own splitting rules
+        if _NOT_LATIN.search(text):                 # other scripts: the library's own splitting rules
             split = self.splitter.pre_tokenizer.pre_tokenize_str(self.splitter.normalizer.normalize_str(text))
             return [word for word, _ in split]
         letters = self.letters
