@@ -69,14 +69,16 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, scale: i
     ties go to the smaller id, and a query never finds rows of its own id. Vectors that
     are NULL, empty or hold NULL or non-finite components take no part, and only vectors
     of equal length are compared. Ids that are NULL take no part. Repeated candidate rows
-    are each ranked. An empty side gives an empty result; other columns are ignored.
+    are each ranked; repeated queries are one, with the smallest of their vectors if these
+    differ. An empty side gives an empty result; other columns are ignored.
     """
     def vectors(frame: DataFrame) -> DataFrame:
         kept = frame.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-        return kept.where(F.col("id").isNotNull() & _usable(F.col("vector"))) \
-            .withColumn("width", F.size("vector"))
+        return kept.where(F.col("id").isNotNull() & _usable(F.col("vector")))
 
-    left, right = vectors(queries), vectors(candidates)
+    width = F.size("vector")
+    left = vectors(queries).groupBy("id").agg(F.min("vector").alias("vector")).withColumn("width", width)
+    right = vectors(candidates).withColumn("width", width)
     tiles = max(1, math.ceil(left.count() / tile_rows))
     blocks = max(1, math.ceil(right.count() / block_rows))
 
@@ -100,7 +102,7 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, scale: i
         .cogroup(dealt(right, "block", blocks, "tile", tiles).groupBy(*keys)) \
         .applyInArrow(multiply, schema)
     entry = F.struct((-F.col("score")).alias("cost"), "vec_id")
-    lists = best.groupBy("query_id", "block").agg(F.array_sort(F.collect_list(entry)).alias("top"))
+    lists = best.groupBy("query_id", "block").agg(F.slice(F.array_sort(F.collect_list(entry)), 1, k).alias("top"))
     while blocks > 1:
         blocks = math.ceil(blocks / 64)
         lists = lists.groupBy("query_id", F.pmod("block", F.lit(blocks)).alias("block")) \

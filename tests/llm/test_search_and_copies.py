@@ -36,6 +36,13 @@ def test_top_k_of_an_empty_table(spark):
     assert exact_top_k(frame, frame).count() == 0
 
 
+@pytest.mark.parametrize("block_rows", [10, 1000])
+def test_a_repeated_query_finds_k_different_neighbours(spark, block_rows):
+    frame = spark.createDataFrame([(i, [float(i), 1.0]) for i in [*range(50), 0, 0]], "vec_id long, embedding array<double>")
+    got = exact_top_k(frame.where("vec_id = 0"), frame, 10, block_rows=block_rows).collect()
+    assert sorted((r["rank"], r["vec_id"]) for r in got) == [(i, i) for i in range(1, 11)]
+
+
 def test_fingerprint_counts_bits_of_shingles():
     text = "One two\tthree four FIVE é six"
     found = text.encode().lower().split()
