@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, language, mixing, near_copies, nearest, pages, quality, repeats, surrogates, urls
+from . import (alignment, bpe, divergence, language, mixing, near_copies, nearest, pages, quality, repeats,
+               surrogates, toxicity, urls)
 
 SHINGLE_WORDS = 4          # SimHash shingles of the near-copy job and the pipeline
 RADIUS_BITS = 4
@@ -82,3 +83,26 @@ def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page."""
     return pages.main_texts(read_table(spark, root, "pages"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary overlap in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokenizers(spark, read_table(spark, root, "documents"),
+                                      os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """Which sources of a language use other words, and which words set each source apart."""
+    return divergence.audit_sources(read_table(spark, root, "documents"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned on four fifths of the labelled ones.
+
+    ``held_out`` marks the fifth that was not learned from.
+    """
+    documents, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    model = toxicity.train(documents, labels, ~held_out)
+    return toxicity.score_toxicity(spark, documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
