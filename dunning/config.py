@@ -129,6 +129,9 @@ class ReportConfig:
     small_balance_limit: Decimal = Decimal("3000")
     skip_null_dates: bool = False
     require_unique_responses: bool = False
+    share_null_history: bool = True     # accounts without a member id share the contacts without one
+    flag_relief: bool = False           # look members up in the financial relief roster
+    strict_tenure: bool = False         # no tenure band for unknown or future admissions
     client_types: tuple[str, ...] = CLIENT_TYPES
     member_statuses: tuple[str, ...] = MEMBER_STATUSES
     worklist_campaigns: tuple[str, ...] = WORKLIST_CAMPAIGNS

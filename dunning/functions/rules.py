@@ -117,8 +117,13 @@ def tenure_months(admitted_at: Column, as_of: _dt.date) -> Column:
     return F.floor(days / F.lit(30)).cast("bigint")
 
 
-def tenure_band(months: Column) -> Column:
-    """The report's tenure range; 0, negative and unknown tenure fall in the last band."""
-    return first_match(
-        [((months >= lo) & (months <= hi), F.lit(label)) for lo, hi, label in C.TENURE_BANDS],
-        F.lit(C.TENURE_OTHER))
+def tenure_band(months: Column, strict: bool = False) -> Column:
+    """The report's tenure range; 0, negative and unknown tenure fall in the last band.
+
+    With ``strict`` a month not yet full counts for the first band, and negative and unknown
+    tenure have no band.
+    """
+    bands = [((months >= lo) & (months <= hi), F.lit(label)) for lo, hi, label in C.TENURE_BANDS]
+    if strict:
+        bands = [(months.isNull() | (months < 0), F.lit(None)), (months == 0, F.lit(C.TENURE_BANDS[0][2])), *bands]
+    return first_match(bands, F.lit(C.TENURE_OTHER))

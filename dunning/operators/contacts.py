@@ -20,6 +20,7 @@ from ..functions.digest import row_digest
 from ..functions.logic import fill_blank
 from ..functions.text import member_id, parse_day
 from .grouping import asc, best_row, desc, max_unless_null, payload_columns
+from .joins import join_members
 
 SUMMARY_COLUMNS = (
     "member_id", "last_contact_date", "promise_date", "promise_status", "action", "response",
@@ -115,13 +116,18 @@ def contact_summary(scored: DataFrame, as_of: _dt.date = C.DEFAULT_CONFIG.as_of,
     ).select(*SUMMARY_COLUMNS)
 
 
-def attach_contacts(accounts: DataFrame, summary: DataFrame) -> DataFrame:
-    """Add the member's contact summary (NULL ids match the NULL-id summary).
+def attach_contacts(accounts: DataFrame, summary: DataFrame, share_null_history: bool = True) -> DataFrame:
+    """Add the member's contact summary.
 
-    A missing or empty best response becomes 'SIN_GESTION'; the other contact
-    columns of never-contacted accounts stay NULL.
+    Accounts without a member id get the summary of the contacts without one, or with
+    ``share_null_history=False`` count as never contacted. A missing or empty best response
+    becomes 'SIN_GESTION'; the other contact columns of never-contacted accounts stay NULL.
     """
-    right = summary.withColumnRenamed("member_id", "_summary_member")
-    joined = (accounts.join(right, accounts["member_id"].eqNullSafe(right["_summary_member"]),
-                            "left").drop("_summary_member"))
-    return joined.withColumn("response", fill_blank(F.col("response"), C.NOT_WORKED))
+    if not share_null_history:
+        summary = summary.where(F.col("member_id").isNotNull())
+    return fill_response(join_members(accounts, summary.withColumnRenamed("member_id", "_summary_member"), "_summary_member"))
+
+
+def fill_response(accounts: DataFrame) -> DataFrame:
+    """Mark accounts without a response as not worked."""
+    return accounts.withColumn("response", fill_blank(F.col("response"), C.NOT_WORKED))

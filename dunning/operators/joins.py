@@ -1,4 +1,4 @@
-"""Join shapes of the report: lookups, membership flags and key exclusion.
+"""Join shapes of the report: lookups, member facts, membership flags and key exclusion.
 
 Keys match NULL to NULL (``<=>``), because unidentified accounts share one
 contact history and one registry slot. Spark chooses how a join runs by the
@@ -25,6 +25,27 @@ def lookup(df: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None,
     return df.join(right, cond, "left").drop(tmp)
 
 
+NULL_SLOTS = 1024
+
+
+def join_members(df: DataFrame, members: DataFrame, member_column: str) -> DataFrame:
+    """Left join of ``df`` with rows about members, by ``member_id``; NULL matches NULL.
+
+    Unidentified rows may be a large share of ``df``. They are dealt over ``NULL_SLOTS`` slots by
+    a hash of the row, and the unidentified rows of ``members`` are copied to every slot, so
+    no task gets all of them. ``members`` should hold few of these, best a single one; its
+    key column is dropped.
+    """
+    nobody = F.col("member_id").isNull()
+    slot = F.when(nobody, F.pmod(F.xxhash64(*df.columns), F.lit(NULL_SLOTS))).otherwise(-1)
+    left = df.withColumns({"_member": F.coalesce("member_id", F.lit(0)), "_slot": slot})
+    theirs = F.col(member_column)
+    slots = F.when(theirs.isNull(), F.sequence(F.lit(0), F.lit(NULL_SLOTS - 1))).otherwise(F.array(F.lit(-1)))
+    right = members.withColumn("_slot", F.explode(slots.cast("array<long>"))) \
+        .withColumn("_member", F.coalesce(theirs, F.lit(0))).drop(member_column)
+    return left.join(right, ["_member", "_slot"], "left").drop("_member", "_slot")
+
+
 def flag_membership(df: DataFrame, listed: DataFrame, key: str, out: str,
                     listed_key: str | None = None, yes: str = "SI", no: str = "NO") -> DataFrame:
     """Add ``out`` = ``yes`` when the row's key is listed (NULL matches a listed NULL), else ``no``.

@@ -1,8 +1,8 @@
 """The first-seen registry of newly overdue members (cross-run state).
 
-Each run adds today's newly overdue members that the registry does not hold yet
-and saves the result as a new committed version; the reassigned cohort that the
-worklist appends is derived from that saved version.
+Each run saves today's newly overdue members that the registry does not hold yet as
+a new committed version; the reassigned cohort that the worklist appends is derived from
+the registry with them.
 """
 
 from __future__ import annotations
@@ -15,40 +15,70 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..config import ReportConfig
-from ..operators.portfolio import (
-    accumulate_first_seen, account_columns, newly_overdue, newly_overdue_rows,
-    reassign_cohort,
-)
+from ..operators.joins import append_rows, exclude_known
+from ..operators.portfolio import account_columns, newly_overdue, newly_overdue_rows, reassign_cohort
 from ..sources.selection import daily_extracts
-from ..sources.state import VersionedTable
+from ..sources.state import AddedRows
+
+
+SEEN_IN = "seen_in"
+
+
+class FirstSeenRows:
+    """The registry as a seed and the rows that each extract added to it.
+
+    A row carries the extract that it was first seen in. Where rows of an earlier extract are
+    added after those of a later one, a member keeps the rows of the earliest.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, seed: DataFrame, client_types=C.CLIENT_TYPES):
+        self.seed, self.client_types = account_columns(seed), client_types
+        schema = self.seed.withColumn(SEEN_IN, F.lit("")).schema
+        self.added = AddedRows(spark, root, schema, self._earliest)
+
+    def _earliest(self, rows: DataFrame) -> DataFrame:
+        if not self.added.out_of_order():
+            return rows
+        first = rows.groupBy(F.col("member_id").alias("_member")).agg(F.min(SEEN_IN).alias("_first"))
+        return rows.join(first, rows["member_id"].eqNullSafe(first["_member"]) & (rows[SEEN_IN] == first["_first"]),
+                         "left_semi")
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The registry, or as it was before an extract."""
+        return append_rows(self.seed, account_columns(self.added.read(before)))
+
+    def add(self, extract: DataFrame, seen_in: str, label: str, earlier: DataFrame | None = None) -> None:
+        """Save the candidates of ``extract`` that the registry did not hold before ``seen_in``.
+
+        ``earlier`` are rows that the same version has saved already; they stay.
+        """
+        new = exclude_known(newly_overdue(extract, self.client_types), self.read(before=seen_in), "member_id")
+        if earlier is not None:
+            new = append_rows(account_columns(earlier), exclude_known(new, earlier, "member_id"))
+        self.added.commit(new.withColumn(SEEN_IN, F.lit(seen_in)), label, replace=earlier is not None)
 
 
 class RegistryStore:
-    """Versioned registry; ``seed`` is the registry left before the first version."""
+    """The registry of the daily job, one version a day; ``seed`` is what was there before the first."""
 
     def __init__(self, spark: SparkSession, root: str, seed: DataFrame):
-        self.versions = VersionedTable(spark, root)
-        self.seed = account_columns(seed)
-
-    def state_before(self, label: str) -> DataFrame:
-        previous = self.versions.latest(before=label)
-        return self.seed if previous is None else self.versions.read(previous)
+        self.rows = FirstSeenRows(spark, root, seed)
+        self.versions = self.rows.added.versions
 
     def current(self) -> DataFrame:
-        latest = self.versions.latest()
-        return self.seed if latest is None else self.versions.read(latest)
+        return self.rows.read()
 
     def advance(self, extract: DataFrame, label: str,
                 client_types=C.CLIENT_TYPES) -> DataFrame:
-        """Registry after applying the extract's candidates, saved as version ``label``.
+        """Registry after applying the extract's candidates; what it adds is saved as version ``label``.
 
-        They are added to what a run of the same label has saved, else to the state before
-        it: a rerun keeps its members and adds those that a newer extract brings.
+        A rerun of the same label keeps the members that it has saved and adds those that a
+        newer extract brings.
         """
-        saved = label in self.versions.versions()
-        state = self.versions.read(label) if saved else self.state_before(label)
-        return self.versions.commit(accumulate_first_seen(state, newly_overdue(extract, client_types)),
-                                    label, replace=True)
+        self.rows.client_types = client_types
+        earlier = self.versions.read(label, self.rows.added.schema) if label in self.versions.versions() else None
+        self.rows.add(extract, label, label, earlier)
+        return self.rows.read(before=f"{label}~")         # "~" follows every character of a label
 
 
 @dataclass

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..config import ReportConfig
 from ..functions import rules
-from ..operators.contacts import attach_contacts
-from ..operators.enrichment import attach_profile, attach_tenure, latest_admission, programme_flags
+from ..operators.enrichment import attach_member_facts, attach_profile, member_facts
 from ..operators.portfolio import channel_worklist, classify_accounts, eligible_portfolio
 from ..sources import tables as T
 from ..sources.publish import REPORT_DATE, publish_report, read_reports
@@ -53,26 +52,20 @@ class ReportInputs:
 
 
 def enriched_portfolio(inputs: ReportInputs, cfg: ReportConfig = C.DEFAULT_CONFIG) -> DataFrame:
-    """Eligible lines with classification, contact summary, promise, age and
-    programme columns, before the whole-row deduplication."""
+    """Eligible lines with classification, contact summary, promise, age, programme
+    and tenure columns, before the whole-row deduplication."""
     eligible = eligible_portfolio(inputs.extract, inputs.cohort, cfg)
     classified = classify_accounts(eligible, inputs.calendar, inputs.segment_risk, cfg)
-    contacted = attach_contacts(classified, inputs.contact_summary)
-    scored = contacted.withColumns({
+    facts = member_facts(inputs.contact_summary, inputs.rosters, inputs.admissions)
+    return attach_member_facts(classified, facts, cfg).withColumns({
         "promise_kept": rules.promise_kept(F.col("effective"), F.col("ageing_status")),
         "capped_age": rules.capped_age(F.col("age_start"), cfg.age_cap),
     })
-    return programme_flags(scored, inputs.rosters)
 
 
 def build_report(inputs: ReportInputs, cfg: ReportConfig = C.DEFAULT_CONFIG) -> DataFrame:
     """The worklist rows in published column order (lazy)."""
-    # Tenure depends on the member alone, so joining it before the whole-row
-    # deduplication leaves the result unchanged and keeps it next to the other
-    # member-keyed joins.
-    enriched = attach_tenure(enriched_portfolio(inputs, cfg), latest_admission(inputs.admissions),
-                             cfg.as_of)
-    distinct = enriched.distinct()
+    distinct = enriched_portfolio(inputs, cfg).distinct()
     flagged = distinct.withColumns({
         "contact_recency": rules.contact_recency(
             F.col("last_contact_date"), cfg.as_of, cfg.recent_days),

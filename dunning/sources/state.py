@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -107,3 +108,58 @@ class VersionedTable:
             writer.parquet(path)
             self._known = None
         return self.read(label, df.schema if partition_by else None)
+
+
+class AddedRows:
+    """A table kept as the rows that each version added, so that saving one costs only what it adds.
+
+    Readers get the versions together, through ``combine`` where rows of several versions
+    belong to one. When ``compact_after`` versions have come together, all but the newest, which
+    a rerun may still replace, are also saved as one. Nothing is rewritten in place: a
+    compacted version that is older than something it covers is no longer used.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType,
+                 combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, compact_after: int = 30):
+        self.spark, self.schema, self.combine, self.compact_after = spark, schema, combine, compact_after
+        self.versions = VersionedTable(spark, root)
+        self.compacted = VersionedTable(spark, f"{root.rstrip('/')}/compacted")
+
+    def labels(self) -> list[str]:
+        """Labels of the committed versions, oldest first."""
+        return self.versions.versions()
+
+    def out_of_order(self) -> bool:
+        """Whether a version was written after a later one."""
+        written = [path.rsplit("/", 1)[-1] for _, path in sorted(self.versions.committed().items())]
+        return written != sorted(written)
+
+    def _base(self, held: dict[str, str]) -> str | None:
+        """The newest compacted version that stands for the first of the held ones."""
+        for label, path in sorted(self.compacted.committed().items(), reverse=True):
+            covered = [p.rsplit("/", 1)[-1] for v, p in held.items() if v <= label]
+            if label in held and max(covered) < path.rsplit("/", 1)[-1]:
+                return label
+        return None
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """All rows, or those of the versions before a label."""
+        held = {v: p for v, p in self.versions.committed().items() if before is None or v < before}
+        base = self._base(held)
+        paths = [p for v, p in sorted(held.items()) if base is None or v > base]
+        if base is not None:
+            paths.append(self.compacted.path(base))
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.combine(self.spark.read.schema(self.schema).parquet(*paths))
+
+    def commit(self, rows: DataFrame, label: str, replace: bool = False) -> None:
+        """Save what version ``label`` adds; a committed one is kept, or with ``replace`` superseded."""
+        if label in self.labels() and not replace:
+            return
+        self.versions.commit(rows, label, replace=replace)
+        held = self.versions.committed()
+        base = self._base(held)
+        *older, newest = [v for v in sorted(held) if base is None or v > base]
+        if len(older) >= self.compact_after:
+            self.compacted.commit(self.read(before=newest), older[-1], replace=True)

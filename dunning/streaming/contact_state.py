@@ -7,8 +7,8 @@ Two pieces of state make the per-debtor summary maintainable batch by batch:
   repeated or re-sent row is recognised however late it comes back;
 * a mergeable per-member aggregate: the contact count, whether any contact was
   undated, the latest day, and the best contact as an ordering struct. Two such
-  aggregates merge with ``+``, ``or``, ``greatest`` and ``least``, so a batch
-  only touches the members it mentions and never re-reads old contacts.
+  aggregates merge with ``+``, ``or``, the latest and the least, so a batch
+  saves only the members it mentions and never re-reads old contacts.
 
 Every batch is committed under a label (a load day or a stream batch id). A
 batch whose label is already committed is skipped, so replays after a failure
@@ -32,10 +32,11 @@ from ..operators.contacts import (
     with_contact_keys,
 )
 from ..operators.grouping import best_row, payload_columns
-from ..sources.state import VersionedTable
+from ..sources.state import AddedRows, VersionedTable
 
 DIGEST = "contact_digest"
 SEEN_DAY = "seen_day"
+LOAD_DAY = "load_day"
 
 
 def contact_digest(cols=C.CONTACT_COLUMNS) -> Column:
@@ -96,31 +97,21 @@ class SeenContacts:
         return self.table.read(label, self.schema)
 
 
-def summary_delta(scored: DataFrame) -> DataFrame:
-    """Mergeable per-member aggregate of scored contacts."""
+def summary_delta(scored: DataFrame, *keys: str) -> DataFrame:
+    """Mergeable per-member aggregate of scored contacts, apart for each value of further keys."""
     keyed = with_contact_keys(scored)
-    return keyed.groupBy("member_id").agg(
+    return keyed.groupBy("member_id", *keys).agg(
         F.count(F.lit(1)).alias("contact_count"),
         (F.count("contact_day") < F.count(F.lit(1))).alias("has_undated"),
         F.max("contact_day").alias("max_day"),
         best_row(keyed, BEST_CONTACT_ORDER, BEST_CONTACT_PAYLOAD).alias("best"))
 
 
-def merge_summaries(old: DataFrame | None, delta: DataFrame) -> DataFrame:
-    """Combine a stored aggregate with a batch's aggregate; untouched members keep their row."""
-    if old is None:
-        return delta
-    o = old.alias("o")
-    d = delta.alias("d")
-    joined = o.join(d, F.col("o.member_id").eqNullSafe(F.col("d.member_id")), "full")
-    return joined.select(
-        F.coalesce("o.member_id", "d.member_id").alias("member_id"),
-        (F.coalesce("o.contact_count", F.lit(0)) + F.coalesce("d.contact_count", F.lit(0)))
-        .alias("contact_count"),
-        (F.coalesce("o.has_undated", F.lit(False)) | F.coalesce("d.has_undated", F.lit(False)))
-        .alias("has_undated"),
-        F.greatest("o.max_day", "d.max_day").alias("max_day"),
-        F.least("o.best", "d.best").alias("best"))
+def merge_deltas(deltas: DataFrame) -> DataFrame:
+    """One aggregate per member from those of several batches."""
+    return deltas.groupBy("member_id").agg(
+        F.sum("contact_count").alias("contact_count"), F.bool_or("has_undated").alias("has_undated"),
+        F.max("max_day").alias("max_day"), F.min("best").alias("best"))
 
 
 def finalise_summary(state: DataFrame, as_of: _dt.date = C.DEFAULT_CONFIG.as_of,
@@ -135,27 +126,39 @@ def finalise_summary(state: DataFrame, as_of: _dt.date = C.DEFAULT_CONFIG.as_of,
 
 
 class IncrementalContactSummary:
-    """Per-member contact summary kept current batch by batch under ``root``."""
+    """Per-member contact summary kept current batch by batch under ``root``.
+
+    A batch saves only the aggregates of the members it mentions; they are merged with the
+    older ones when the summary is read, and now and then saved merged.
+    """
 
     def __init__(self, spark: SparkSession, root: str, response_map: DataFrame, schema: StructType):
+        self.spark, self.root = spark, root
         self.seen = SeenContacts(spark, f"{root}/seen", schema)
-        self.state = VersionedTable(spark, f"{root}/summary")
         self.mapping = prepare_response_map(response_map)
+        nothing = spark.createDataFrame([], self.seen.schema)
+        self.state = AddedRows(spark, f"{root}/summary", self._delta(nothing).schema, merge_deltas)
 
-    def _delta(self, contacts: DataFrame) -> DataFrame:
-        return summary_delta(score_with(contacts.select(*C.CONTACT_COLUMNS), self.mapping))
+    def _delta(self, contacts: DataFrame, *keys: str) -> DataFrame:
+        return summary_delta(score_with(contacts.select(*C.CONTACT_COLUMNS, *keys), self.mapping), *keys)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch of raw contact rows; a committed label is skipped."""
-        if label in self.state.versions():
-            return
-        delta = self._delta(self.seen.new_rows(first_copies(batch), label))
-        previous = self.state.latest(before=label)
-        old = None if previous is None else self.state.read(previous)
-        self.state.commit(merge_summaries(old, delta), label)
+        if label not in self.state.labels():
+            self.state.commit(self._delta(self.seen.new_rows(first_copies(batch), label)), label)
+
+    def apply_days(self, batch: DataFrame, label: str) -> None:
+        """Take in a batch of several load days, with one committed merge for each day, oldest first.
+
+        A contact belongs to the day of its first copy. What is new in the batch is worked
+        out once for all days; a stopped call continues after the last merged day.
+        """
+        fresh = self.seen.new_rows(first_copies(batch), label).withColumn(LOAD_DAY, F.to_date("first_loaded_at"))
+        deltas = VersionedTable(self.spark, f"{self.root}/days").commit(self._delta(fresh, LOAD_DAY), label)
+        for (day,) in deltas.select(LOAD_DAY).distinct().orderBy(LOAD_DAY).collect():
+            own = deltas.where(F.col(LOAD_DAY).eqNullSafe(F.lit(day))).drop(LOAD_DAY)
+            self.state.commit(own, f"{label}-{day or _dt.date.min}")
 
     def current(self, as_of: _dt.date = C.DEFAULT_CONFIG.as_of,
                 skip_null_dates: bool = False) -> DataFrame:
-        latest = self.state.latest()
-        state = self._delta(self.seen.all_rows()) if latest is None else self.state.read(latest)
-        return finalise_summary(state, as_of, skip_null_dates)
+        return finalise_summary(self.state.read(), as_of, skip_null_dates)

@@ -11,6 +11,7 @@ counts rows.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from .. import config as C
 from ..functions.text import parse_day
-from ..operators.portfolio import account_columns, newly_overdue_rows
+from ..plans.cohort import FirstSeenRows
 from ..sources.selection import is_workbook
 from ..sources.state import VersionedTable
 from .contact_state import IncrementalContactSummary, SeenContacts, first_copies
@@ -145,35 +146,36 @@ def stream_contact_summary(spark: SparkSession, log_path: str, schema: StructTyp
 
 
 def summary_by_load_day(spark: SparkSession, log: DataFrame, response_map: DataFrame,
-                        root: str, as_of: _dt.date = C.DEFAULT_CONFIG.as_of,
-                        days_per_merge: int = 60) -> DataFrame:
-    """Merge newly loaded days of the log into a stored summary, oldest first.
+                        root: str, as_of: _dt.date = C.DEFAULT_CONFIG.as_of) -> DataFrame:
+    """Merge newly loaded days of the log into a stored summary, one commit a day, oldest first.
 
     A run reads only the load days that have other row counts than when they were last
-    merged, so rows that land late for a merged day are taken in as well. Of these days it
-    merges the contacts not seen before. A backlog is merged ``days_per_merge`` days at a
-    time, and a stopped run resumes after its last merge.
+    merged, so rows that land late for a merged day are taken in as well. Contacts without a
+    load time are a day of their own, which comes first. Of these days it merges the contacts
+    not seen before. A stopped run resumes after its last merged day.
     """
     state = IncrementalContactSummary(spark, root, response_map, log.schema)
     merged = VersionedTable(spark, f"{root}/merged-days")
     load_day = F.to_date("loaded_at")
 
-    def next_label() -> str:
-        return _label(len(state.state.versions()))
+    def days_table(counts: dict) -> DataFrame:
+        return spark.createDataFrame(list(counts.items()), "day date, log_rows long").coalesce(1)
 
-    if next_label() in state.seen.table.versions():      # saved as seen, but stopped before the merge
-        state.apply(log, next_label())
     latest = merged.latest()
     known = {} if latest is None else {r["day"]: r["log_rows"] for r in merged.read(latest).collect()}
-    counts = log.groupBy(load_day.alias("day")).agg(F.count(F.lit(1)).alias("log_rows")).orderBy("day").collect()
-    waiting = [r for r in counts if known.get(r["day"]) != r["log_rows"]]
-    for at in range(0, len(waiting), days_per_merge):
-        part = waiting[at:at + days_per_merge]
-        label = next_label()
-        state.apply(log.where(load_day.isin([r["day"] for r in part])), label)
-        known |= {r["day"]: r["log_rows"] for r in part}
-        merged.commit(spark.createDataFrame(list(known.items()), "day date, log_rows long").coalesce(1),
-                      label, replace=True)
+    for label in state.seen.table.versions():            # saved as seen, but stopped before the last merge
+        if label not in merged.versions():
+            state.apply_days(log.limit(0), label)
+            merged.commit(days_table(known), label)
+    counts = {r["day"]: r["count"] for r in log.groupBy(load_day.alias("day")).count().collect()}
+    waiting = [day for day, rows in counts.items() if known.get(day) != rows]
+    if waiting:
+        label = _label(len(merged.versions()))
+        chosen = load_day.isin([day for day in waiting if day is not None])
+        if None in waiting:
+            chosen = load_day.isNull() | chosen
+        state.apply_days(log.where(chosen), label)
+        merged.commit(days_table(known | {day: counts[day] for day in waiting}), label)
     return state.current(as_of)
 
 
@@ -182,21 +184,16 @@ def summary_by_load_day(spark: SparkSession, log: DataFrame, response_map: DataF
 class RegistryFeed:
     """Advances the first-seen registry with each arriving extract file, in file order.
 
-    Each file is one committed version that holds only the rows it added.
+    Each file is one committed version that holds only the rows it added. Rows of a file that
+    come in a later batch are compared with the registry as it was before that file.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: DataFrame,
                  client_types=C.CLIENT_TYPES):
-        self.spark = spark
-        self.versions = VersionedTable(spark, root)
-        self.seed = account_columns(seed)
-        self.client_types = client_types
+        self.rows = FirstSeenRows(spark, root, seed, client_types)
 
     def current(self) -> DataFrame:
-        paths = [self.versions.path(v) for v in self.versions.versions()]
-        if not paths:
-            return self.seed
-        return self.seed.unionByName(self.spark.read.schema(self.seed.schema).parquet(*paths))
+        return self.rows.read()
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         # One row per extract file: its name and time, to apply the files in order.
@@ -204,14 +201,13 @@ class RegistryFeed:
                  .agg(F.max("extracted_at").alias("file_time"))
                  .orderBy("file_time", "extract_name").collect())
         for place, file in enumerate(files):
-            label = f"{_label(batch_id)}-{place:06d}"
-            if label in self.versions.versions():
-                continue
-            rows = batch.where(F.col("extract_name") == F.lit(file["extract_name"]))
-            entering = newly_overdue_rows(rows, self.client_types)
-            known = self.current().select(F.col("member_id").alias("_known")).distinct()
-            new = entering.join(known, entering["member_id"].eqNullSafe(known["_known"]), "left_anti")
-            self.versions.commit(account_columns(new), label)
+            name = hashlib.sha256(file["extract_name"].encode()).hexdigest()[:32]
+            first = next((v for v in self.rows.added.labels() if v.endswith(name)), None)
+            own = f"{_label(batch_id)}-{place:06d}-{name}"
+            label = own if first in (None, own) else f"{first}+{_label(batch_id)}"     # sorts right after ``first``
+            if label not in self.rows.added.labels():
+                rows = batch.where(F.col("extract_name") == F.lit(file["extract_name"]))
+                self.rows.add(rows, first or own, label)
 
 
 def stream_registry(spark: SparkSession, snapshots_path: str, schema: StructType,

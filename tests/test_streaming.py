@@ -179,7 +179,7 @@ def test_rows_that_land_late_for_a_merged_day_are_merged(spark, scratch):
     feed, work = f"{scratch}/feed", f"{scratch}/inc"
     late = [("12", "01/07/2025", None, "BUZON", "DISCADOR", _ts(1, 23))]
     _write_feed(feed, BATCHES)
-    feeds.summary_by_load_day(spark, spark.read.parquet(feed), _map(spark), work, AS_OF, days_per_merge=2)
+    feeds.summary_by_load_day(spark, spark.read.parquet(feed), _map(spark), work, AS_OF)
     _write_feed(feed, [*BATCHES, late])
     log = spark.read.parquet(feed)
     got = feeds.summary_by_load_day(spark, log, _map(spark), work, AS_OF)
