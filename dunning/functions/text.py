@@ -91,8 +91,3 @@ def descending_text_key(text: Column | str) -> Column:
     """
     hexed = F.hex(F.encode(_col(text), "UTF-8"))
     return F.concat(F.translate(hexed, "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
-
-
-def date_label(day: Column | str, prefix: str = "") -> Column:
-    """Day-first label of a date (``15-07-2025``), optionally after a prefix, for export names."""
-    return F.concat(F.lit(prefix), F.date_format(_col(day), "dd-MM-yyyy"))

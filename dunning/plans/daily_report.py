@@ -8,6 +8,7 @@ report and publish it as the run day's partition.
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,13 +98,9 @@ def run_daily_report(spark: SparkSession, data_root: str, state_root: str, repor
     same day uses the newest extract and contacts and replaces the day's report. With
     ``replay`` the run sees only the day's own extract and what had arrived by that day.
     """
-    arrival = {T.CONTACT_LOG: "loaded_at", T.PROGRAMME_ROSTERS: "file_modified", T.MEMBER_PROFILES: "file_modified"}
-
     def read(name: str) -> DataFrame:
         table = T.read_table(spark, data_root, name)
-        if replay and name in arrival:
-            return table.where(F.to_date(arrival[name]) <= F.lit(cfg.as_of))
-        return table
+        return T.arrived_by(table, name, cfg.as_of) if replay else table
 
     if cfg.require_unique_responses:
         repeated = response_map_duplicates(read(T.RESPONSE_MAP)).select("response").first()
@@ -139,8 +136,8 @@ def run_daily_report(spark: SparkSession, data_root: str, state_root: str, repor
 
 
 def backfill_reports(spark: SparkSession, data_root: str, state_root: str, report_table: str,
-                     cfg: ReportConfig = C.DEFAULT_CONFIG) -> DataFrame:
-    """Run the daily report for every extract day in order; return the report table.
+                     cfg: ReportConfig = C.DEFAULT_CONFIG, through: _dt.date | None = None) -> DataFrame:
+    """Run the daily report for every extract day in order, or up to a day; return the report table.
 
     Each run starts from the registry the day before saved. Finished days are skipped, so a
     stopped backfill resumes; :func:`run_daily_report` with ``replay`` redoes a single day.
@@ -148,6 +145,8 @@ def backfill_reports(spark: SparkSession, data_root: str, state_root: str, repor
     finished = VersionedTable(spark, f"{state_root}/finished-days")
     days = snapshot_days(daily_extracts(T.read_table(spark, data_root, T.ACCOUNT_SNAPSHOTS)))
     for day in days:
+        if through is not None and day > through:
+            break
         if day.isoformat() not in finished.versions():
             run_daily_report(spark, data_root, state_root, report_table,
                              replace(cfg, as_of=day, segment_month=None), replay=True)

@@ -26,27 +26,29 @@ from ..operators.grouping import first_per_key
 from ..operators.joins import exclude_known, lookup
 from ..sources import selection as S
 from ..sources import tables as T
-from ..sources.publish import publish_report, read_reports
+from ..sources.publish import REPORT_DATE, publish_report, read_reports
 from ..sources.state import VersionedTable
 from ..streaming import feeds
 from . import followup
 from . import monitoring as M
 from . import risk_model
-from .cohort import RegistryStore, backfill_registry, registry_growth, update_cohort
+from .cohort import RegistryStore, backfill_registry, registry_growth, snapshot_days, update_cohort
 from .contact_summary import scored_contacts as _scored, summarise_contacts
+from .delivery import DELIVERED, deliver_day
 from .daily_report import REPORT_COLUMNS, ReportInputs, backfill_reports, build_report, run_daily_report
 
 CFG = C.DEFAULT_CONFIG
 
 
 class Inputs:
-    """Lazy access to the landed tables of one data folder."""
+    """Lazy access to the landed tables of one data folder, or to what had arrived by a run day."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, as_of: _dt.date | None = None):
+        self.spark, self.root, self.as_of = spark, root, as_of
 
     def __getattr__(self, name: str) -> DataFrame:
-        return T.read_table(self.spark, self.root, name)
+        table = T.read_table(self.spark, self.root, name)
+        return T.arrived_by(table, name, self.as_of) if self.as_of else table
 
 
 def _config(as_of: _dt.date | None) -> ReportConfig:
@@ -76,8 +78,9 @@ def _attached(i: Inputs, cfg: ReportConfig = CFG) -> DataFrame:
     return K.attach_contacts(_eligible(i, cfg), _summary(i, cfg))
 
 
-def _report(i: Inputs, cfg: ReportConfig = CFG) -> DataFrame:
+def _report(i: Inputs) -> DataFrame:
     """The worklist rows of the run day as one lazy plan (nothing is saved)."""
+    cfg = _config(i.as_of)
     cohort = P.reassign_cohort(_next_registry(i), cfg.assignees)
     return build_report(ReportInputs(
         extract=_extract(i), cohort=cohort, calendar=i.cutoff_calendar,
@@ -385,9 +388,11 @@ def extract_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     return M.extract_quality_profile(Inputs(spark, root).account_snapshots)
 
 
-def segment_risk_drift(spark: SparkSession, root: str) -> DataFrame:
-    i = Inputs(spark, root)
-    return M.segment_risk_drift(i.segment_risk, _extract(i), "2025-06", "2025-07")
+def segment_risk_drift(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
+    i = Inputs(spark, root, as_of)
+    day = _config(as_of).as_of
+    last_month = day.replace(day=1) - _dt.timedelta(days=1)
+    return M.segment_risk_drift(i.segment_risk, _extract(i), f"{last_month:%Y-%m}", f"{day:%Y-%m}")
 
 
 def overdue_amount_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -418,43 +423,43 @@ def daily_worklist_report(spark: SparkSession, root: str, state: str | None = No
     return run_daily_report(spark, root, f"{work}/state", f"{work}/reports", _config(as_of)).report
 
 
-def dated_report_publish(spark: SparkSession, root: str) -> DataFrame:
+def dated_report_publish(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
     """Publish the day's worklist twice into an empty report table; return the table."""
-    i = Inputs(spark, root)
+    i = Inputs(spark, root, as_of)
     table = f"{T.new_work_dir(spark, 'report_publish')}/reports"
     report = _report(i)
-    publish_report(report, table, CFG.as_of)
-    publish_report(report, table, CFG.as_of)
+    publish_report(report, table, _config(as_of).as_of)
+    publish_report(report, table, _config(as_of).as_of)
     return read_reports(spark, table).select(*REPORT_COLUMNS, "report_date")
 
 
-def ageing_status_by_campaign(spark: SparkSession, root: str) -> DataFrame:
-    return M.ageing_status_by_campaign(_report(Inputs(spark, root)))
+def ageing_status_by_campaign(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
+    return M.ageing_status_by_campaign(_report(Inputs(spark, root, as_of)))
 
 
-def worklist_by_assignee(spark: SparkSession, root: str) -> DataFrame:
-    return M.worklist_by_assignee(_report(Inputs(spark, root)))
+def worklist_by_assignee(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
+    return M.worklist_by_assignee(_report(Inputs(spark, root, as_of)))
 
 
-def region_collection_summary(spark: SparkSession, root: str) -> DataFrame:
-    return M.region_collection_summary(_report(Inputs(spark, root)))
+def region_collection_summary(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
+    return M.region_collection_summary(_report(Inputs(spark, root, as_of)))
 
 
-def contact_coverage_by_campaign(spark: SparkSession, root: str) -> DataFrame:
-    return M.contact_coverage_by_campaign(_report(Inputs(spark, root)))
+def contact_coverage_by_campaign(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
+    return M.contact_coverage_by_campaign(_report(Inputs(spark, root, as_of)))
 
 
-def promise_due_today_list(spark: SparkSession, root: str) -> DataFrame:
-    return M.promise_due_today(_report(Inputs(spark, root)))
+def promise_due_today_list(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
+    return M.promise_due_today(_report(Inputs(spark, root, as_of)))
 
 
-def broken_promise_followup(spark: SparkSession, root: str) -> DataFrame:
-    return M.broken_promise_followup(_report(Inputs(spark, root)))
+def broken_promise_followup(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
+    return M.broken_promise_followup(_report(Inputs(spark, root, as_of)))
 
 
-def qa_sample_per_assignee(spark: SparkSession, root: str, k: int = 5, seed: int = 20250715
-                           ) -> DataFrame:
-    return M.sample_per_group(_report(Inputs(spark, root)), "assignee", k, seed,
+def qa_sample_per_assignee(spark: SparkSession, root: str, k: int = 5, seed: int = 20250715,
+                           as_of: _dt.date | None = None) -> DataFrame:
+    return M.sample_per_group(_report(Inputs(spark, root, as_of)), "assignee", k, seed,
                               ["member_id", "assignee", "campaign", "work_priority"])
 
 
@@ -466,17 +471,35 @@ def worklist_backfill(spark: SparkSession, root: str, state: str | None = None)
     return backfill_reports(spark, root, f"{work}/state", f"{work}/reports", CFG)
 
 
-def call_list(spark: SparkSession, root: str) -> DataFrame:
+def daily_delivery(spark: SparkSession, root: str, run_days: list[_dt.date] | None = None,
+                   state: str | None = None) -> DataFrame:
+    """Deliver the worklist and the lists made of it for each run day, in files that name the day.
+
+    Without ``run_days`` every day that has an extract is delivered. A day's worklist starts from
+    the registry of the days before it, which are run first unless the state has them.
+    """
+    work = state or T.new_work_dir(spark, "daily_delivery")
+    days = sorted(run_days) if run_days else snapshot_days(S.daily_extracts(Inputs(spark, root).account_snapshots))
+    delivered = spark.createDataFrame([], DELIVERED)
+    if days:
+        reports = backfill_reports(spark, root, f"{work}/state", f"{work}/reports", CFG, through=days[-1])
+        for day in days:
+            worklist = reports.where(F.col(REPORT_DATE) == F.lit(day))
+            delivered = delivered.union(deliver_day(spark, worklist, day, f"{work}/delivered"))
+    return delivered
+
+
+def call_list(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
     """The dialer's call list: each worklist member's phone numbers with the member's priority."""
     numbers = VersionedTable(spark, T.new_work_dir(spark, "call_list")).commit(
-        followup.phone_numbers(_report(Inputs(spark, root))), CFG.as_of.isoformat())
+        followup.phone_numbers(_report(Inputs(spark, root, as_of))), _config(as_of).as_of.isoformat())
     return followup.call_list(numbers)
 
 
-def worklist_exclusions(spark: SparkSession, root: str) -> DataFrame:
+def worklist_exclusions(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
     """Which filter keeps lines of the run extract off the worklist."""
-    i = Inputs(spark, root)
-    return followup.worklist_exclusions(_extract(i), P.channel_worklist(_eligible(i)), CFG)
+    i = Inputs(spark, root, as_of)
+    return followup.worklist_exclusions(_extract(i), P.channel_worklist(_eligible(i)), _config(as_of))
 
 
 def member_state_history(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Names of the landed tables, one Parquet data set each under a data folder.
 ACCOUNT_SNAPSHOTS = "account_snapshots"
@@ -19,6 +21,10 @@ PROGRAMME_ROSTERS = "programme_rosters"
 ADMISSIONS = "admissions"
 MEMBER_PROFILES = "member_profiles"
 
+# When a row of a table that grows from day to day had arrived.
+ARRIVED = {ACCOUNT_SNAPSHOTS: "snapshot_date", CONTACT_LOG: "loaded_at", PROGRAMME_ROSTERS: "file_modified",
+           MEMBER_PROFILES: "file_modified"}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -29,6 +35,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def arrived_by(table: DataFrame, name: str, day: _dt.date) -> DataFrame:
+    """The rows of the landed table ``name`` known to have arrived by the end of a day."""
+    return table.where(F.to_date(ARRIVED[name]) <= F.lit(day)) if name in ARRIVED else table
+
+
 class NoSharedFolder(RuntimeError):
     """A cluster session names no folder for state that all executors share."""
 

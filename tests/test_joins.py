@@ -1,5 +1,7 @@
 """Join shapes on small rows made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from dunning.operators.joins import append_rows, exclude_known, lookup
 
 
@@ -23,3 +25,47 @@ def test_append_rows_fills_missing_columns(spark):
     a = spark.createDataFrame([(1, "x")], "k int, v string")
     b = spark.createDataFrame([(2,)], "k int")
     assert sorted(tuple(r) for r in append_rows(a, b).collect()) == [(1, "x"), (2, None)]
+
+
+def test_unidentified_rows_are_dealt_over_many_tasks(spark):
+    from dunning.operators.joins import join_members
+    rows = [(None if i % 3 else i, i) for i in range(30_000)]
+    lines = spark.createDataFrame(rows, "member_id long, line int")
+    facts = spark.createDataFrame([(None, "nobody"), (0, "zero"), (3, "three"), (4, "unused")], "_who long, fact string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        joined = join_members(lines, facts, "_who")
+        parts = joined.groupBy(F.spark_partition_id()).count().collect()
+        found = {(r.member_id, r.fact): r["count"] for r in joined.groupBy("member_id", "fact").count().collect() if r.fact}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert found == {(None, "nobody"): 20_000, (0, "zero"): 1, (3, "three"): 1}
+    assert sum(p["count"] for p in parts) == 30_000 and max(p["count"] for p in parts) < 6_000
+
+
+def test_options_for_unidentified_members_relief_and_tenure(spark):
+    import dataclasses
+    import datetime as dt
+
+    from dunning.config import DEFAULT_CONFIG, PROGRAMME_A, PROGRAMME_B, RELIEF_PROGRAMME, TENURE_BANDS, TENURE_OTHER
+    from dunning.operators.enrichment import attach_member_facts, member_facts
+    summary = spark.createDataFrame([(None, "BUZON", 4), (1, "PROMESA", 2)], "member_id long, response string, contact_count long")
+    rosters = spark.createDataFrame([(PROGRAMME_A, 1), (PROGRAMME_A, 1), (PROGRAMME_B, None), (RELIEF_PROGRAMME, 2)], "programme string, member_id long")
+    admissions = spark.createDataFrame([(" 1", dt.datetime(2025, 7, 1)), ("1", dt.datetime(2020, 1, 1)), ("N/A", dt.datetime(2025, 6, 1))],
+                                       "member_id string, admitted_at timestamp")
+    lines = spark.createDataFrame([(None,), (1,), (2,), (2,)], "member_id long")
+    columns = ["member_id", "response", "contact_count", "in_programme_a", "in_programme_b", "in_relief", "tenure_months", "tenure_band"]
+
+    def found(**options):
+        facts = attach_member_facts(lines, member_facts(summary, rosters, admissions), dataclasses.replace(DEFAULT_CONFIG, **options))
+        return sorted(map(tuple, facts.select(columns).collect()), key=repr)
+
+    first = TENURE_BANDS[0][2]
+    assert found() == sorted([(None, "BUZON", 4, "NO", "SI", "NO", 1, first), (1, "PROMESA", 2, "SI", "NO", "NO", 0, TENURE_OTHER),
+                              *[(2, "SIN_GESTION", None, "NO", "NO", "NO", None, TENURE_OTHER)] * 2], key=repr)
+    assert found(share_null_history=False, flag_relief=True, strict_tenure=True) == sorted(
+        [(None, "SIN_GESTION", None, "NO", "SI", "NO", 1, first), (1, "PROMESA", 2, "SI", "NO", "NO", 0, first),
+         *[(2, "SIN_GESTION", None, "NO", "NO", "SI", None, None)] * 2], key=repr)

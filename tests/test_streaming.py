@@ -10,9 +10,11 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from dunning import config as C
 from dunning.plans.contact_summary import summarise_contacts
+from dunning.sources.state import AddedRows, VersionedTable
 from dunning.streaming import feeds
 
 AS_OF = dt.date(2025, 7, 15)
@@ -211,3 +213,71 @@ def test_registry_stream_one_file_per_batch_matches_closed_form(spark, data_dir,
                                 f"{scratch}/job", max_files_per_trigger=1)
     expected = collections.Counter(tuple(r) for r in con.sql(REGISTRY_STREAM_UPDATE).fetchall())
     assert _bag(got) == expected
+
+
+def test_every_load_day_is_one_merge_and_undated_loads_count(spark, scratch):
+    feed, work = f"{scratch}/feed", f"{scratch}/inc"
+    no_load_time = [("7", "04/07/2025", None, "BUZON", "DISCADOR", None), ("13", "04/07/2025", None, "BUZON", "DISCADOR", None)]
+    _write_feed(feed, [*BATCHES, no_load_time])
+    log = spark.read.parquet(feed)
+    got = feeds.summary_by_load_day(spark, log, _map(spark), work, AS_OF)
+    assert _bag(got) == _bag(_batch_summary(spark, feed))
+    days = [v[-10:] for v in VersionedTable(spark, f"{work}/summary").versions()]
+    assert days == ["0001-01-01", *[f"2025-07-{d:02d}" for d in (1, 2, 3, 4, 5, 14)]]
+
+
+def test_a_merge_writes_only_the_members_it_mentions(spark, scratch):
+    feed, work = f"{scratch}/feed", f"{scratch}/inc"
+    many = [(str(i), "01/07/2025", None, "BUZON", "DISCADOR", _ts(1)) for i in range(1000)]
+    few = [(str(i), "02/07/2025", None, "NO CONTESTA", "DISCADOR", _ts(2)) for i in range(10)]
+    _write_feed(feed, [many])
+    feeds.summary_by_load_day(spark, spark.read.parquet(feed), _map(spark), work, AS_OF)
+    state = VersionedTable(spark, f"{work}/summary")
+    (first,) = state.committed().items()
+    _write_feed(feed, [many, few])
+    got = feeds.summary_by_load_day(spark, spark.read.parquet(feed), _map(spark), work, AS_OF)
+    after = VersionedTable(spark, f"{work}/summary")
+    assert first in after.committed().items() and after.read(after.latest()).count() == 10
+    assert _bag(got) == _bag(_batch_summary(spark, feed))
+
+
+def test_a_stopped_merge_goes_on_after_its_last_day(spark, scratch, monkeypatch):
+    feed, work = f"{scratch}/feed", f"{scratch}/inc"
+    _write_feed(feed, BATCHES)
+    log = spark.read.parquet(feed)
+    commit, saved = AddedRows.commit, []
+
+    def stops(self, rows, label, replace=False):
+        if len(saved) == 2:
+            raise RuntimeError("stopped for the test")
+        saved.append(label)
+        commit(self, rows, label, replace)
+
+    monkeypatch.setattr(AddedRows, "commit", stops)
+    with pytest.raises(RuntimeError):
+        feeds.summary_by_load_day(spark, log, _map(spark), work, AS_OF)
+    monkeypatch.undo()
+    held = VersionedTable(spark, f"{work}/summary").committed()
+    got = feeds.summary_by_load_day(spark, log, _map(spark), work, AS_OF)
+    assert sorted(held) == saved and held.items() <= VersionedTable(spark, f"{work}/summary").committed().items()
+    assert _bag(got) == _bag(_batch_summary(spark, feed))
+
+
+def test_an_extract_in_two_batches_keeps_all_its_rows(spark, scratch):
+    from dunning.operators.portfolio import account_columns
+
+    def rows(name, hour, *members):
+        made = {**{c: None for c in C.ACCOUNT_COLUMNS}, "client_type": C.CLIENT_TYPES[0], "campaign": C.ZERO_ARREARS_CAMPAIGN,
+                "portfolio_type": C.ARREARS_PORTFOLIO, "age_today": 1}
+        return [{**made, "member_id": m, "region": region, "extract_name": name, "extracted_at": _ts(8, hour)} for m, region in members]
+
+    schema = ", ".join(f"{c} {'long' if c == 'member_id' else 'int' if c == 'age_today' else 'string'}" for c in C.ACCOUNT_COLUMNS) \
+        + ", extract_name string, extracted_at timestamp"
+    frame = lambda found: spark.createDataFrame(found, schema)
+    feed = feeds.RegistryFeed(spark, f"{scratch}/registry", account_columns(frame(rows("seed", 1, (1, "old")))))
+    first = frame(rows("a.xlsx", 8, (2, "a")) + rows("b.xlsx", 9, (2, "b"), (3, "b"), (4, "b")))
+    late = frame(rows("a.xlsx", 8, (2, "a again"), (3, "a"), (1, "a")))
+    for batch_id, batch in ((0, first), (1, late), (1, late)):
+        feed.handle(batch, batch_id)
+    found = sorted((r.member_id, r.region) for r in feed.current().collect())
+    assert found == [(1, "old"), (2, "a"), (2, "a again"), (3, "a"), (4, "b")]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dunning.functions.text import (
-    cutoff_day, date_label, descending_text_key, member_id, parse_day,
+    cutoff_day, descending_text_key, member_id, parse_day,
 )
 
 
@@ -40,8 +40,3 @@ def test_descending_text_key_reverses_code_point_order(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r[0] for r in df.orderBy(descending_text_key(F.col("v"))).collect()]
     assert got == sorted(texts, key=lambda s: s.encode("utf-8"), reverse=True)
-
-
-def test_date_label(spark):
-    df = spark.createDataFrame([(dt.date(2025, 7, 5),)], "d date")
-    assert df.select(date_label(F.col("d"), "R10_")).first()[0] == "R10_05-07-2025"
