@@ -45,7 +45,7 @@ class VersionedTable:
         self._known: dict[str, str] | None = None
 
     def _committed_attempts(self) -> dict[str, str]:
-        # One writer per table is assumed: the listing is kept until this object commits.
+        # One writer per table is assumed, so the folder is listed once and own commits are added.
         if self._known is None:
             self._known = self._list_committed()
         return dict(self._known)
@@ -106,8 +106,8 @@ class VersionedTable:
             path = f"{self.root}/v={label}/t{time.time_ns():020d}-{uuid.uuid4().hex}"
             writer = df.write.partitionBy(*partition_by) if partition_by else df.write
             writer.parquet(path)
-            self._known = None
-        return self.read(label, df.schema if partition_by else None)
+            self._known = {**(self._known or self._list_committed()), label: path}
+        return self.read(label, df.schema)
 
 
 class AddedRows:
