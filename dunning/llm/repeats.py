@@ -69,54 +69,72 @@ def window_runs(hashed: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     return least[starts], spans.of(starts, count + window - 1), starts, count
 
 
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    """doc_id, text_key and text; rows with both keys equal have the same text and are treated alike."""
+    return documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+
+
 def repeated_spans(documents: DataFrame, window: int) -> DataFrame:
-    """(doc_id, start, size): windows and runs of them, in words, that a smaller doc_id has too."""
+    """(doc_id, text_key, start, size): windows and runs of them, in words, that a smaller doc_id has too.
+
+    ``text_key`` tells apart texts that share a doc_id.
+    """
     def find_runs():
         memo = hash_memo()
 
-        def work(ids, texts):
-            found = [(i, *window_runs(hashes(memo, words(t)), window)) for i, t in zip(ids, texts)]
-            prefix, run, start, count = (np.concatenate([f[c] for f in found]) for c in range(1, 5))
-            return [np.repeat(np.array([f[0] for f in found], np.int64), [len(f[1]) for f in found]),
+        def work(ids, keys, texts):
+            found = [window_runs(hashes(memo, words(t)), window) for t in texts]
+            prefix, run, start, count = (np.concatenate([f[c] for f in found]) for c in range(4))
+            each = [len(f[0]) for f in found]
+            return [np.repeat(np.array(ids, np.int64), each), np.repeat(np.array(keys, np.int64), each),
                     prefix.view(np.int64), run.view(np.int64), start, count]
         return work
 
-    texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    runs = saved(map_batches(texts, find_runs, "doc_id long, prefix long, run long, start int, count int"), "window-runs")
-    edges = saved(runs.groupBy("prefix", "run").agg(
-        F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")), "run-edges")
+    texts = keyed_texts(documents).where(F.col("doc_id").isNotNull())
+    runs = saved(map_batches(texts, find_runs, "doc_id long, text_key long, prefix long, run long, start int, count int"),
+                 "window-runs")
+    edges = runs.groupBy("prefix", "run").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.max("doc_id").alias("last"),
+        F.min(F.struct("doc_id", F.bitwise_not("text_key").alias("key"))).alias("other"))
+    edges = saved(edges.select("prefix", "run", F.col("first.doc_id").alias("owner"), "last",
+                               F.col("first.text_key").alias("text_key"), F.bitwise_not("other.key").alias("other_key")), "run-edges")
     again = edges.where("last > owner").select("prefix", "run", "owner")
     whole = runs.join(saved(again, "repeated-runs"), ["prefix", "run"]).where(F.col("doc_id") > F.col("owner")) \
-        .select("doc_id", "start", (F.col("count") + window - 1).alias("size"))
+        .select("doc_id", "text_key", "start", (F.col("count") + window - 1).alias("size"))
 
     branching = saved(edges.groupBy("prefix").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
                       .where("last > first").select("prefix"), "branching-prefixes")
-    places = edges.join(branching, "prefix", "left_semi").groupBy(F.col("owner").alias("doc_id")).agg(
-        F.collect_list("run").alias("runs"))
+    branches = edges.join(branching, "prefix", "left_semi")
+    shared = saved(branches.where("text_key != other_key").select("prefix", "run", "owner", F.col("text_key").alias("known")),
+                   "runs-of-one-id")                      # several texts of the owning doc_id have the run
+    others = runs.join(shared, ["prefix", "run"]).where("doc_id = owner and text_key != known")
+    places = branches.select(F.col("owner").alias("doc_id"), "text_key", "run") \
+        .union(others.select("doc_id", "text_key", "run")) \
+        .groupBy("doc_id", "text_key").agg(F.collect_set("run").alias("runs"))
 
     def find_windows():
         memo = hash_memo()
 
-        def work(ids, texts, branching):
-            out = [[], [], [], []]
-            for i, text, own in zip(ids, texts, branching):
+        def work(ids, keys, texts, branching):
+            out = [[], [], [], [], []]
+            for i, key, text, own in zip(ids, keys, texts, branching):
                 hashed = hashes(memo, words(text))
                 _, run, start, count = window_runs(hashed, window)
                 chosen = np.isin(run.view(np.int64), own)
                 at = np.concatenate([np.arange(a, a + n) for a, n in zip(start[chosen], count[chosen])])
                 twin = Spans(_mixed(hashed ^ _STEP))          # a second hash, so that paths are told apart surely
-                for column, value in zip(out, (np.full(len(at), i), Spans(hashed).of(at, window).view(np.int64),
-                                               twin.of(at, window).view(np.int64), at)):
+                paths = (spans.of(at, window).view(np.int64) for spans in (Spans(hashed), twin))
+                for column, value in zip(out, (np.full(len(at), i), np.full(len(at), key), *paths, at)):
                     column.append(value)
             return [np.concatenate(c) for c in out]
         return work
 
-    windows = saved(map_batches(texts.join(saved(places, "branching-runs"), "doc_id"), find_windows,
-                                "doc_id long, path long, twin long, start int"), "branch-windows")
+    windows = saved(map_batches(texts.join(saved(places, "branching-runs"), ["doc_id", "text_key"]), find_windows,
+                                "doc_id long, text_key long, path long, twin long, start int"), "branch-windows")
     nodes = windows.groupBy("path", "twin").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")) \
         .where("last > owner").drop("last")
     single = windows.join(saved(nodes, "deep-nodes"), ["path", "twin"]).where(F.col("doc_id") > F.col("owner")) \
-        .select("doc_id", "start", F.lit(window).alias("size"))
+        .select("doc_id", "text_key", "start", F.lit(window).alias("size"))
     return whole.union(single)
 
 
@@ -125,10 +143,11 @@ def without_repeats(documents: DataFrame, window: int = 50, with_text: bool = Fa
 
     Windows are judged on the input. Returns ``doc_id, n_words, n_removed, kept_sha256``,
     and the kept words joined by one space as ``text`` if asked for. NULL and short texts
-    lose nothing; texts and passages repeated within one document only stay. Rows with a
-    NULL doc_id are returned as they are. Other columns are ignored.
+    lose nothing; texts and passages repeated within one document only stay. Rows that share a
+    doc_id are one document in this: each loses what a smaller doc_id has, none what another
+    of them has. Rows with a NULL doc_id are returned as they are. Other columns are ignored.
     """
-    spans = saved(repeated_spans(documents, window).groupBy("doc_id").agg(
+    spans = saved(repeated_spans(documents, window).groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("start", "size")).alias("spans")), "repeated-spans")
 
     def start():
@@ -146,6 +165,6 @@ def without_repeats(documents: DataFrame, window: int = 50, with_text: bool = Fa
 
         return lambda ids, texts, spans: [ids, *zip(*map(cut, texts, spans))]
 
-    whole = documents.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id", "left")
+    whole = keyed_texts(documents).join(spans, ["doc_id", "text_key"], "left").drop("text_key")
     return map_batches(whole, start, "doc_id long, n_words long, n_removed long, kept_sha256 string"
                        + ", text string" * with_text)
