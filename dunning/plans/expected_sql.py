@@ -522,7 +522,73 @@ FROM eligible e WHERE NOT EXISTS (
 GROUP BY segment""")
 
 # name of the job -> SQL stating its result
+ARREARS_FORECAST = _d("""
+, moves AS (
+  SELECT a.bucket AS f, b.bucket AS t, CAST(count(*) AS DOUBLE) AS n
+  FROM buckets b JOIN days db ON b.snapshot_date = db.snapshot_date
+  JOIN days da ON da.i = db.i - 1
+  JOIN buckets a ON a.snapshot_date = da.snapshot_date AND a.member_id = b.member_id GROUP BY ALL),
+today AS (
+  SELECT bucket, CAST(count(*) AS DOUBLE) AS n FROM buckets
+  WHERE snapshot_date = (SELECT max(snapshot_date) FROM account_snapshots) GROUP BY ALL),
+every AS (SELECT f AS bucket FROM moves UNION SELECT t FROM moves UNION SELECT bucket FROM today),
+rates AS (
+  SELECT f, t, n / sum(n) OVER (PARTITION BY f) AS rate FROM moves
+  UNION ALL SELECT bucket, bucket, 1 FROM every WHERE bucket NOT IN (SELECT f FROM moves)),
+forecast AS (
+  SELECT 0 AS days_ahead, e.bucket, coalesce(t.n, 0) AS members FROM every e LEFT JOIN today t USING (bucket)
+  UNION ALL
+  SELECT p.days_ahead + 1, e.bucket, sum(CASE WHEN r.t = e.bucket THEN p.members * r.rate ELSE 0 END)
+  FROM forecast p JOIN rates r ON r.f = p.bucket CROSS JOIN every e
+  WHERE p.days_ahead < 30 GROUP BY p.days_ahead, e.bucket)
+SELECT * FROM forecast""").replace("WITH ", "WITH RECURSIVE ", 1)
+SEGMENT_RISK_BACKTEST = _d("""
+, pairs AS (
+  SELECT DISTINCT a.snapshot_date, a.member_id, b.bucket > a.bucket AS worse, l.segment
+  FROM buckets a JOIN days da ON a.snapshot_date = da.snapshot_date
+  JOIN days db ON db.i = da.i + 1
+  JOIN buckets b ON b.snapshot_date = db.snapshot_date AND a.member_id = b.member_id
+  JOIN daily l ON l.snapshot_date = a.snapshot_date AND l.member_id = a.member_id),
+risks AS (SELECT DISTINCT valid_month, segment, coalesce(risk, 'Riesgo bajo') AS risk FROM segment_risk)
+SELECT strftime(p.snapshot_date, '%Y-%m') AS month, p.segment, coalesce(r.risk, 'Riesgo bajo') AS risk,
+  count(*) AS member_days, count(*) FILTER (worse) AS worsened, count(*) FILTER (worse) / count(*) AS worsened_share
+FROM pairs p LEFT JOIN risks r ON r.valid_month = strftime(p.snapshot_date, '%Y-%m') AND r.segment = p.segment
+GROUP BY ALL""")
+COLLECTED_BY_REACH = _q(f"""
+, lines AS (
+  SELECT DISTINCT {ACCOUNT_COLS} FROM run_extract
+  WHERE client_type IN ({_quote(C.CLIENT_TYPES)}) AND member_status IN ({_quote(C.MEMBER_STATUSES)})
+    AND campaign IN ({_quote(C.WORKLIST_CAMPAIGNS + C.OTHER_ELIGIBLE_CAMPAIGNS)})),
+reached AS (
+  SELECT l.campaign, {_BAND} AS amount_band, l.overdue_period AS due, l.overdue_collected AS paid,
+    CASE WHEN s.effective = 1 THEN 'effective' WHEN s.direct_contact = 1 THEN 'direct'
+         WHEN s.contacted = 1 THEN 'contacted' WHEN s.contact_count IS NOT NULL THEN 'attempted' ELSE 'none' END AS reach
+  FROM lines l LEFT JOIN summary s ON l.member_id IS NOT DISTINCT FROM s.member_id)
+SELECT campaign, amount_band, reach, count(*) AS accounts, sum(due) AS overdue_period, sum(paid) AS overdue_collected,
+  CAST(sum(paid) AS DOUBLE) / nullif(CAST(sum(due) AS DOUBLE), 0) AS collected_share
+FROM reached GROUP BY ALL""")
+CONTACT_LIMIT_BREACHES = f"""
+WITH dated AS (
+  SELECT {id_sql('debtor_id')} AS member_id, {day_sql('contact_date')} AS contact_day, channel,
+    response IN (SELECT response FROM response_map WHERE direct_contact = 1) AS direct
+  FROM (SELECT DISTINCT {CONTACT_COLS} FROM contact_log)),
+other AS (
+  SELECT DISTINCT c.member_id, c.contact_day
+  FROM (SELECT DISTINCT member_id, contact_day, channel FROM dated) c
+  JOIN (SELECT DISTINCT member_id, contact_day, channel FROM dated WHERE direct) e
+    ON e.member_id = c.member_id AND e.contact_day <= c.contact_day AND e.channel <> c.channel
+    AND date_trunc('week', e.contact_day) = date_trunc('week', c.contact_day)),
+judged AS (
+  SELECT member_id, contact_day, count(*) AS contacts, coalesce(bool_or(direct), false) AND count(*) > 1 AS repeated,
+    (member_id, contact_day) IN (SELECT (member_id, contact_day) FROM other) AS other_channel
+  FROM dated WHERE member_id IS NOT NULL AND contact_day IS NOT NULL GROUP BY ALL)
+SELECT * FROM judged WHERE repeated OR other_channel"""
+
 BY_JOB = {
+    "arrears_forecast": ARREARS_FORECAST,
+    "segment_risk_backtest": SEGMENT_RISK_BACKTEST,
+    "collected_by_reach": COLLECTED_BY_REACH,
+    "contact_limit_breaches": CONTACT_LIMIT_BREACHES,
     "newly_overdue_candidates": NEWLY_OVERDUE_CANDIDATES,
     "known_member_exclusion": KNOWN_MEMBER_EXCLUSION,
     "cohort_registry_update": NEXT_REGISTRY,

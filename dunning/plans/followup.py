@@ -86,8 +86,8 @@ def recovery_attribution(spark: SparkSession, snapshots: DataFrame, scored: Data
 
 
 def _plain_letters(text: Column) -> Column:
-    """Text without case, outer white space and accents."""
-    return F.translate(F.regexp_replace(_folded(text), r"\p{M}", ""), "áàâãäéèêëíìîïóòôõöúùûüñç", "aaaaaeeeeiiiiooooouuuunc")
+    """Text that equals others whatever their case, accents and outer white space."""
+    return F.collate(_folded(text), "UNICODE_CI_AI")
 
 
 def repaired_contacts(quarantined: DataFrame, response_map: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from ..sources import tables as T
 from ..sources.publish import REPORT_DATE, publish_report, read_reports
 from ..sources.state import VersionedTable
 from ..streaming import feeds
-from . import followup
+from . import evaluation, followup
 from . import monitoring as M
 from . import risk_model
 from .cohort import RegistryStore, backfill_registry, registry_growth, snapshot_days, update_cohort
@@ -526,6 +526,38 @@ def contact_log_repair(spark: SparkSession, root: str) -> DataFrame:
     return repaired
 
 
+# --- judging the collection work ------------------------------------------------
+
+def arrears_forecast(spark: SparkSession, root: str, horizon: int = 30) -> DataFrame:
+    """Members expected in each bucket over the coming days."""
+    return evaluation.arrears_forecast(spark, Inputs(spark, root).account_snapshots, horizon)
+
+
+def segment_risk_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How often members of each segment moved to a worse bucket, beside the segment's listed risk."""
+    i = Inputs(spark, root)
+    return evaluation.segment_risk_backtest(spark, i.account_snapshots, i.segment_risk)
+
+
+def collected_by_reach(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Overdue money collected in the run extract, by how far contacts got."""
+    i, cfg = Inputs(spark, root, as_of), _config(as_of)
+    return evaluation.collected_by_reach(_extract(i), _summary(i, cfg), cfg)
+
+
+def contact_limit_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Members contacted again after they had been reached directly."""
+    i = Inputs(spark, root)
+    records = K.distinct_records(i.contact_log, ["debtor_id", "contact_date", "response", "channel"])
+    return evaluation.contact_limit_breaches(records, i.response_map)
+
+
+def worklist_changes(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Who entered or left the worklist each day; continues the worklists of ``state``."""
+    daily = S.daily_extracts(Inputs(spark, root).account_snapshots)
+    return evaluation.worklist_changes(spark, worklist_backfill(spark, root, state), daily)
+
+
 # --- streams and incremental maintenance ---------------------------------------
 
 def _schema(i: Inputs, name: str):

@@ -119,14 +119,18 @@ def arrears_streak(spark: SparkSession, snapshots: DataFrame) -> DataFrame:
             .select("member_id", F.coalesce("streak_days", F.lit(0)).alias("streak_days")))
 
 
-def roll_rate_matrix(spark: SparkSession, snapshots: DataFrame) -> DataFrame:
-    """Members moving from one bucket on the previous extract day to another today."""
+def bucket_moves(spark: SparkSession, snapshots: DataFrame) -> DataFrame:
+    """Each member's bucket on an extract day (``snapshot_date``) and on the one before (``from_date``)."""
     index, _ = day_index(spark, snapshots)
     buckets = daily_buckets(snapshots).join(F.broadcast(index), "snapshot_date")
     prev = buckets.select("member_id", (F.col("day_index") + 1).alias("day_index"),
-                          F.col("bucket").alias("from_bucket"))
-    moves = buckets.join(prev, ["member_id", "day_index"])
-    return (moves.groupBy("snapshot_date", "from_bucket", F.col("bucket").alias("to_bucket"))
+                          F.col("snapshot_date").alias("from_date"), F.col("bucket").alias("from_bucket"))
+    return buckets.join(prev, ["member_id", "day_index"]).withColumnRenamed("bucket", "to_bucket")
+
+
+def roll_rate_matrix(spark: SparkSession, snapshots: DataFrame) -> DataFrame:
+    """Members moving from one bucket on the previous extract day to another today."""
+    return (bucket_moves(spark, snapshots).groupBy("snapshot_date", "from_bucket", "to_bucket")
             .agg(F.count(F.lit(1)).alias("members")))
 
 

@@ -63,13 +63,16 @@ def test_falls_are_credited_to_the_latest_contact(spark):
 
 
 def test_contacts_written_differently_are_repaired(spark):
-    mapped = spark.createDataFrame([("NO CONTESTA",), ("NÚMERO ERRADO",)], "response string")
-    rows = [(" cc79", "45853", "no contesta "), ("7.0", "2025-07-15 10:00", "numero errado"), ("N/A", "31/02/2025", None), ("8", "2025-02-31", "NO CONTESTA")]
+    mapped = spark.createDataFrame([("NO CONTESTA",), ("NÚMERO ERRADO",), ("PAGO",), ("PAGÓ",)], "response string")
+    rows = [(" cc79", "45853", "no contesta "), ("7.0", "2025-07-15 10:00", "numero errado"), ("N/A", "31/02/2025", None), ("8", "2025-02-31", "NO CONTESTA"),
+            ("9", "1/7/2025", "pagō"), ("10", "1/7/2025", "PAGÓ")]
     repaired = followup.repaired_contacts(_contacts(spark, rows), mapped)
     day = dt.date(2025, 7, 15)
     assert {tuple(r)[-4:] for r in repaired.collect()} == {
-        (79, day, "NO CONTESTA", True), (7, day, "NÚMERO ERRADO", True), (None, None, None, False), (8, None, "NO CONTESTA", False)}
-    assert {(r.debtor_id, r.contact_date) for r in followup.as_contacts(repaired).collect()} == {("79", "15/07/2025"), ("7", "15/07/2025")}
+        (79, day, "NO CONTESTA", True), (7, day, "NÚMERO ERRADO", True), (None, None, None, False), (8, None, "NO CONTESTA", False),
+        (9, dt.date(2025, 7, 1), "PAGO", True), (10, dt.date(2025, 7, 1), "PAGÓ", True)}
+    assert {(r.debtor_id, r.contact_date) for r in followup.as_contacts(repaired).collect()} == {
+        ("79", "15/07/2025"), ("7", "15/07/2025"), ("9", "01/07/2025"), ("10", "01/07/2025")}
 
 
 def test_numbers_in_any_spelling_are_one_phone(spark):
