@@ -66,19 +66,38 @@ def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     return filled.select("source", "source_size", target.alias("target"))
 
 
-def with_keys(documents: DataFrame, mix: Mix) -> DataFrame:
-    """Add size, the exponential key mapped to a number from 0 to 1, and the key's range."""
-    draw = (F.pmod(F.xxhash64(F.lit(mix.seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    sized = documents.withColumn("size", text_words(F.col("text")))
+def sized_rows(rows: DataFrame) -> DataFrame:
+    """Put size, quality weight and a digest of the content in the place of the text."""
+    sized = rows.withColumn("size", text_words(F.col("text")))
     weight = quality_weight(F.col("size"), F.coalesce(F.length("text"), F.lit(0)))
-    return sized.withColumn("mix_key", 1 - F.pow(draw, 1 / weight)) \
-        .withColumn("mix_range", F.floor(F.col("mix_key") * mix.ranges).cast("int"))
+    return sized.withColumn("weight", weight).withColumn("content", F.xxhash64("doc_id", "text", "source")).drop("text")
+
+
+def with_keys(sized: DataFrame, repeats: DataFrame, mix: Mix) -> DataFrame:
+    """Add the exponential key mapped to a number from 0 to 1, and the key's range.
+
+    A row draws by its content, so runs agree. ``repeats`` names contents of several rows;
+    all but the first of these draw by their row number too.
+    """
+    number = F.when(F.col("mix_row") > F.col("first_row"), F.col("mix_row")).otherwise(0)
+    draw = (F.pmod(F.xxhash64(F.lit(mix.seed), "content", number), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    return sized.join(repeats, "content", "left").withColumn("mix_key", 1 - F.pow(draw, 1 / F.col("weight"))) \
+        .withColumn("mix_range", F.floor(F.col("mix_key") * mix.ranges).cast("int")) \
+        .drop("content", "weight", "first_row")
+
+
+def _keyed(rows: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
+    """Saved keys of rows of (doc_id, source, text, mix_row), and the contents of several rows."""
+    sized = saved(sized_rows(rows), "mix-sizes")
+    repeats = saved(sized.groupBy("content").agg(F.min("mix_row").alias("first_row"), F.count(F.lit(1)).alias("rows"))
+                    .where("rows > 1").drop("rows"), "mix-repeats")
+    return saved(with_keys(sized, repeats, mix), "mix-keys"), repeats
 
 
 def plan_mix(keyed: DataFrame, mix: Mix) -> DataFrame:
     """Per source: its size, target and complete epochs, and the last key of the partial one.
 
-    ``keyed`` has source, doc_id, size, mix_key and mix_range. The document where the
+    ``keyed`` has source, size, mix_row, mix_key and mix_range. The document where the
     budget ends is taken if at least half of it fits.
     """
     same = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
@@ -92,11 +111,11 @@ def plan_mix(keyed: DataFrame, mix: Mix) -> DataFrame:
         .where((F.col("before") <= F.col("budget")) & (F.col("before") + F.col("range_size") > F.col("budget"))) \
         .select("s.source", F.col("mix_range").alias("edge"), (F.col("budget") - F.col("before")).alias("left_over"))
     edges = saved(edges, "mix-edges")
-    by_key = Window.partitionBy("e.source").orderBy("mix_key", "doc_id")
+    by_key = Window.partitionBy("e.source").orderBy("mix_key", "mix_row")
     last = keyed.alias("k").join(edges.alias("e"), same("k", "e") & (F.col("mix_range") == F.col("edge"))) \
         .withColumn("upto", F.sum("size").over(by_key.rowsBetween(Window.unboundedPreceding, 0))) \
         .where(F.col("upto") - F.col("size") / 2 <= F.col("left_over")) \
-        .groupBy("e.source").agg(F.max(F.struct("mix_key", "doc_id")).alias("last"))
+        .groupBy("e.source").agg(F.max(F.struct("mix_key", "mix_row")).alias("last"))
     return saved(sources.alias("s").join(edges.alias("e"), same("s", "e"), "left")
                  .join(last.alias("l"), same("s", "l"), "left")
                  .select("s.source", "source_size", "target", "epochs", "edge", "last"), "mix-plan")
@@ -104,30 +123,30 @@ def plan_mix(keyed: DataFrame, mix: Mix) -> DataFrame:
 
 def apply_plan(keyed: DataFrame, plan: DataFrame) -> DataFrame:
     """Add source_size, target, times (how often a document is taken) and taken (its words in the mix)."""
-    small = F.broadcast if plan.count() <= 100_000 else lambda frame: frame    # one row per source
-    own = F.struct("mix_key", "doc_id")
+    own = F.struct("mix_key", "mix_row")
     sampled = (F.col("mix_range") < F.col("edge")) | ((F.col("mix_range") == F.col("edge")) & (own <= F.col("last")))
     times = F.col("epochs") + F.coalesce(sampled, F.lit(False)).cast("int")
     plan = plan.withColumnRenamed("source", "planned_source")
-    return keyed.join(small(plan), F.col("source").eqNullSafe(F.col("planned_source"))) \
+    return keyed.join(plan, F.col("source").eqNullSafe(F.col("planned_source"))) \
         .withColumn("times", times).withColumn("taken", F.col("size") * F.col("times")) \
-        .drop("planned_source", "mix_key", "mix_range", "epochs", "edge", "last")
+        .drop("planned_source", "mix_key", "mix_range", "mix_row", "epochs", "edge", "last")
 
 
 def mix_sizes(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """What the mix takes of each document: doc_id, source, size, source_size, target, times, taken.
 
     NULL texts have size 0 and are taken without adding words; NULL is a source of its own,
-    ordered last. Repeated rows share a key and are taken alike. Other columns are ignored.
+    ordered last. Each row is drawn by itself, also without a doc_id or as a repeat of another.
+    Other columns are ignored.
     """
-    keyed = saved(with_keys(documents.select("doc_id", "source", "text"), mix).drop("text"), "mix-keys")
+    keyed, _ = _keyed(documents.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("mix_row")), mix)
     return apply_plan(keyed, plan_mix(keyed, mix))
 
 
 def mixed_documents(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The documents of the mix, with their own columns; one taken twice comes as two rows."""
-    keyed = with_keys(documents.select("doc_id", "source", "text"), mix).drop("text")
-    plan = plan_mix(saved(keyed, "mix-keys"), mix)
-    taken = apply_plan(with_keys(documents.select(F.struct("*").alias("row"), "doc_id", "source", "text"), mix), plan)
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))) \
-        .where(F.col("times") > 0).select("row.*")
+    rows = saved(documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("mix_row")), "mix-documents")
+    read = ("row.doc_id", "row.source", "row.text", "mix_row")
+    keyed, repeats = _keyed(rows.select(*read), mix)
+    taken = apply_plan(with_keys(sized_rows(rows.select("row", *read)), repeats, mix), plan_mix(keyed, mix))
+    return taken.where(F.col("times") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

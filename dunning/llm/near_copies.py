@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from .components import connected_components
-from .texts import map_batches, saved
+from .texts import keeping_columns, map_batches, saved
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
@@ -187,9 +187,13 @@ def first_of_each_group(documents: DataFrame, shingle: int = 4, radius: int = 4)
     It is the row of the smallest doc_id. Rows that share a doc_id are told apart, so exact
     copies leave one row. Rows without a doc_id take part too and come after all others.
     """
+    return keeping_columns(documents, lambda own: _first_rows(own, shingle, radius), ("doc_id", "text"))
+
+
+def _first_rows(documents: DataFrame, shingle: int, radius: int) -> DataFrame:
     rows = saved(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     groups = near_copy_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, radius)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     keep = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row") \
         .groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(keep, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in documents.columns])
+    return rows.join(keep, "_row", "left_semi")

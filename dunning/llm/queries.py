@@ -7,6 +7,7 @@ settings to the whole table, and returns a DataFrame.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from . import (alignment, bpe, divergence, language, mixing, near_copies, neares
 
 SHINGLE_WORDS = 4          # SimHash shingles of the near-copy job and the pipeline
 RADIUS_BITS = 4
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "surrogates")   # set your own secret in production
 
 
 def tokenizer_path() -> str:
@@ -25,6 +25,14 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def surrogate_key() -> str:
+    """The secret in SURROGATE_KEY; without one, a new secret that ends with the run.
+
+    Runs that are to give the same entity the same surrogate must share a key.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
 def top_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten highest integer inner products of every hundredth vector against all others."""
     vectors = read_table(spark, root, "embeddings")
@@ -62,7 +70,7 @@ def near_copies_by_simhash(spark: SparkSession, root: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text with personal data and secrets replaced by surrogates."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
-    return surrogates.with_surrogates(documents, SURROGATE_KEY)
+    return surrogates.with_surrogates(documents, surrogate_key())
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -218,6 +218,10 @@ class Surrogates:
         return "".join(c.upper() if o.isupper() else c for c, o in zip(out, entity))
 
 
+def _kind(match: re.Match) -> str:
+    return match.lastgroup if match.lastgroup != "gap" else "card"
+
+
 def _found(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each entity, in order; of two that overlap the first counts."""
     if not text:
@@ -225,8 +229,11 @@ def _found(text: str | None) -> list[tuple[str, int, int]]:
     found = []
     if _TRIGGER.search(text):
         for match in _ENTITY.finditer(text):
-            kind = match.lastgroup if match.lastgroup != "gap" else "card"
-            found.append((kind, *match.span(kind)))
+            kind = _kind(match)
+            span = match.span(kind)
+            if kind == "secret" and (bare := _ENTITY.fullmatch(text[slice(*span)])):
+                kind = _kind(bare)                  # the same value has one surrogate, also without a label before it
+            found.append((kind, *span))
     names = [m.span("name") for start in _NAME_START.finditer(text) if (m := _NAME.match(text, start.start()))]
     if not names:
         return found
@@ -246,12 +253,13 @@ def entities(text: str | None) -> list[tuple[str, str]]:
 def replaced(text: str | None, surrogates: Surrogates, again: dict[str, int]) -> tuple[str | None, int]:
     """The text with surrogates, and how many entities were replaced.
 
-    Parts of a name that was found are replaced wherever the text repeats them, also in capitals.
+    Parts of a name that was found are replaced wherever the text repeats them, also in capitals,
+    and so are secrets with a digit.
     """
     found = _found(text)
     if not found:
         return text, 0
-    known, out, at = {}, [], 0
+    known, secrets, out, at = {}, {}, [], 0
     for kind, start, end in found:
         entity = text[start:end]
         made = surrogates.written(kind, entity, again.get(f"{kind}:{surrogates.canonical(kind, entity)}", 0))
@@ -259,9 +267,14 @@ def replaced(text: str | None, surrogates: Surrogates, again: dict[str, int]) ->
             for own, new in zip(_NAME_WORD.findall(entity), _NAME_WORD.findall(made)):
                 if len(own) > 2 or len(own) == 2 and own.lower() == own.upper():
                     known.update({own.upper(): new.upper(), own.capitalize(): new.capitalize(), own: new})
+        elif kind == "secret" and any(c.isdigit() for c in entity):
+            secrets[entity] = made
         out += [text[at:start], made]
         at = end
     out.append(text[at:])
+    if secrets:
+        again_there = re.compile(r"(?<![A-Za-z0-9])(?:" + "|".join(map(re.escape, sorted(secrets, key=len, reverse=True))) + r")(?![A-Za-z0-9])")
+        out[::2] = [again_there.sub(lambda m: secrets[m[0]], part) for part in out[::2]]
     if known:
         done = set(range(1, len(out), 2))
         out = [part if i in done else _NAME_WORD.sub(lambda m: known.get(m[0], m[0]), part) for i, part in enumerate(out)]
@@ -269,7 +282,7 @@ def replaced(text: str | None, surrogates: Surrogates, again: dict[str, int]) ->
 
 
 def collisions(documents: DataFrame, key: str) -> DataFrame:
-    """Entities whose surrogate is a real entity of these documents: (entity, again).
+    """Entities whose surrogate is a real entity of these documents or another's surrogate: (entity, again).
 
     ``again`` is the number of the draw that no longer collides with a real entity or with
     another surrogate. Every entity gets one; if a format has no free value left, that is an
@@ -291,7 +304,10 @@ def collisions(documents: DataFrame, key: str) -> DataFrame:
 
     pairs = saved(map_batches(documents.select("text"), start, "entity string, surrogate string").distinct(), "entities")
     real = pairs.select(F.col("entity").alias("surrogate"))
-    taken, waiting, settled = pairs.select("surrogate").union(real), pairs.join(real, "surrogate", "left_semi"), None
+    shared = pairs.groupBy("surrogate").agg(F.min("entity").alias("first"), F.max("entity").alias("last")).where("first < last")
+    later = pairs.join(shared, "surrogate").where("entity > first").select("surrogate", "entity")      # the first one keeps it
+    taken, settled = pairs.select("surrogate").union(real), None
+    waiting = pairs.join(real, "surrogate", "left_semi").select("surrogate", "entity").union(later).distinct()
     for number in range(1, MOST_DRAWS + 2):
         waiting = saved(waiting.select("entity"), "colliding-entities")
         if waiting.isEmpty():
@@ -311,13 +327,15 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     """The documents with ``text`` replaced and the number of ``replaced_entities`` added.
 
     NULL and empty texts stay as they are with 0 entities, texts without entities stay
-    byte for byte. Repeated rows are replaced alike. All other columns are carried.
+    byte for byte. Repeated rows are replaced alike. All other columns are carried; one called
+    ``replaced_entities`` gives way to the new one.
     """
+    documents = documents.drop("replaced_entities")
     again = collisions(documents, key)
     known = F.lit(None).cast("array<string>")
     source = documents
     if not again.isEmpty():
-        # the few redrawn entities travel with the documents that hold them
+        # the few redrawn entities travel with the texts that hold them
         def start():
             surrogates = Surrogates(key)
 
@@ -326,11 +344,11 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
                 return [[f[0] for f in found], [f[1] for f in found]]
             return work
 
-        where = map_batches(documents.select(F.col("doc_id").cast("long"), "text"), start, "redrawn_in long, entity string")
-        redrawn = saved(where.distinct().join(again, "entity").groupBy("redrawn_in").agg(
-            F.collect_list(F.concat_ws(":", F.col("again").cast("string"), "entity")).alias("redrawn")), "redrawn-in")
-        source = documents.join(redrawn, F.col("doc_id").eqNullSafe(F.col("redrawn_in")), "left").drop("redrawn_in")
-        known = F.col("redrawn")
+        where = map_batches(documents.select(F.xxhash64("text"), "text"), start, "content long, entity string")
+        redrawn = saved(where.distinct().join(again, "entity").groupBy("content").agg(
+            F.collect_list(F.concat_ws(":", F.col("again").cast("string"), "entity")).alias("redrawn")), "redrawn-in").alias("again")
+        source = documents.alias("own").join(redrawn, F.xxhash64("own.text") == F.col("again.content"), "left")
+        known = F.col("again.redrawn")
     carried = [c for c in documents.columns if c != "text"]
 
     def start():
@@ -347,6 +365,6 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
         return work
 
     fields = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in carried)
-    made = map_batches(source.select(*[F.col(f"`{c}`") for c in carried], "text", known.alias("redrawn")), start,
+    made = map_batches(source.select(*[documents[f"`{c}`"] for c in carried], documents["text"], known.alias("redrawn")), start,
                        f"{fields}{', ' if fields else ''}text string, replaced_entities int")
     return made.select(*[F.col(f"`{c}`") for c in documents.columns], "replaced_entities")

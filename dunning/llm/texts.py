@@ -72,6 +72,16 @@ def map_batches(frame: DataFrame, start: Callable[[], Callable], schema: str) ->
     return frame.mapInArrow(run, schema)
 
 
+def keeping_columns(documents: DataFrame, stage: Callable[[DataFrame], DataFrame],
+                    used: tuple[str, ...] = ("doc_id", "text", "lang", "source")) -> DataFrame:
+    """``stage(documents)`` with the columns of ``documents``, whatever the others are called.
+
+    Columns that the stage doesn't use bear neutral names in it, so none clashes with its own.
+    """
+    neutral = [name if name in used else f"carried_{i}" for i, name in enumerate(documents.columns)]
+    return stage(documents.toDF(*neutral)).select(*neutral).toDF(*documents.columns)
+
+
 def saved(frame: DataFrame, purpose: str) -> DataFrame:
     """The rows, written once to the shared work folder and read back, which cuts the lineage."""
     path = new_work_dir(frame.sparkSession, purpose)
