@@ -11,31 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunning.llm import bpe, language, mixing, near_copies, surrogates
-from dunning.llm.queries import RADIUS_BITS, SHINGLE_WORDS, SURROGATE_KEY, tokenizer_path
-from dunning.llm.texts import saved
+from dunning.llm.queries import RADIUS_BITS, SHINGLE_WORDS, surrogate_key, tokenizer_path
+from dunning.llm.texts import keeping_columns, saved
 from dunning.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts whose language the model rejects, such as those without a letter."""
     model = language.train(docs, F.lit(True))
-    judged = language.identify(spark, docs, model, tuple(docs.columns))
-    return judged.where(~F.col("rejected")).select(*docs.columns)
+    return keeping_columns(docs, lambda own: language.identify(spark, own, model, tuple(own.columns)).where(~F.col("rejected")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each near-copy group."""
-    return near_copies.first_of_each_group(docs, SHINGLE_WORDS, RADIUS_BITS).select(*docs.columns)
+    return near_copies.first_of_each_group(docs, SHINGLE_WORDS, RADIUS_BITS)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in the place of personal data and secrets."""
-    return surrogates.with_surrogates(docs, SURROGATE_KEY).select(*docs.columns)
+    key = surrogate_key()
+    return keeping_columns(docs, lambda own: surrogates.with_surrogates(own, key))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's documents up to its target; one taken twice comes as two rows."""
-    return mixing.mixed_documents(docs).select(*docs.columns)
+    return mixing.mixed_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
