@@ -24,7 +24,7 @@ from ..sources.publish import REPORT_DATE, publish_report, read_reports
 from ..sources.selection import daily_extracts, latest_extract, latest_profiles, latest_rosters
 from ..sources.state import VersionedTable
 from .cohort import RegistryStore, snapshot_days, update_cohort
-from .contact_summary import summarise_contacts
+from .contact_summary import summarise_contacts, summary_history, summary_on
 from .monitoring import response_map_duplicates
 
 # Column order of the published worklist.
@@ -88,7 +88,8 @@ class ReportRun:
 
 
 def run_daily_report(spark: SparkSession, data_root: str, state_root: str, report_table: str,
-                     cfg: ReportConfig = C.DEFAULT_CONFIG, replay: bool = False) -> ReportRun:
+                     cfg: ReportConfig = C.DEFAULT_CONFIG, replay: bool = False,
+                     summary: DataFrame | None = None) -> ReportRun:
     """Run the daily report job for ``cfg.as_of``.
 
     ``data_root`` holds the landed tables; ``state_root`` the registry and the
@@ -97,6 +98,7 @@ def run_daily_report(spark: SparkSession, data_root: str, state_root: str, repor
     the run before anything is written, instead of multiplying contacts. A rerun on the
     same day uses the newest extract and contacts and replaces the day's report. With
     ``replay`` the run sees only the day's own extract and what had arrived by that day.
+    ``summary`` is the day's contact summary, if the caller has it already.
     """
     def read(name: str) -> DataFrame:
         table = T.read_table(spark, data_root, name)
@@ -114,10 +116,9 @@ def run_daily_report(spark: SparkSession, data_root: str, state_root: str, repor
     store = RegistryStore(spark, f"{state_root}/registry", read(T.OVERDUE_REGISTRY))
     cohort = update_cohort(store, extract, cfg)
     summaries = VersionedTable(spark, f"{state_root}/contact_summary")
-    summary = summaries.commit(
-        summarise_contacts(read(T.CONTACT_LOG), read(T.RESPONSE_MAP), cfg.as_of,
-                           cfg.skip_null_dates),
-        cfg.as_of.isoformat(), replace=True)
+    if summary is None:
+        summary = summarise_contacts(read(T.CONTACT_LOG), read(T.RESPONSE_MAP), cfg.as_of, cfg.skip_null_dates)
+    summary = summaries.commit(summary, cfg.as_of.isoformat(), replace=True)
     inputs = ReportInputs(
         extract=extract,
         cohort=cohort.cohort,
@@ -141,14 +142,17 @@ def backfill_reports(spark: SparkSession, data_root: str, state_root: str, repor
 
     Each run starts from the registry the day before saved. Finished days are skipped, so a
     stopped backfill resumes; :func:`run_daily_report` with ``replay`` redoes a single day.
+    The contact log is read once for all days that are left.
     """
     finished = VersionedTable(spark, f"{state_root}/finished-days")
     days = snapshot_days(daily_extracts(T.read_table(spark, data_root, T.ACCOUNT_SNAPSHOTS)))
-    for day in days:
-        if through is not None and day > through:
-            break
-        if day.isoformat() not in finished.versions():
-            run_daily_report(spark, data_root, state_root, report_table,
-                             replace(cfg, as_of=day, segment_month=None), replay=True)
-            finished.commit(spark.createDataFrame([(day,)], "report_date date"), day.isoformat())
+    left = [day for day in days if day.isoformat() not in finished.versions() and (through is None or day <= through)]
+    if left:
+        log, responses = (T.read_table(spark, data_root, name) for name in (T.CONTACT_LOG, T.RESPONSE_MAP))
+        history = VersionedTable(spark, f"{state_root}/contact_history").commit(
+            summary_history(log, responses, left, cfg.skip_null_dates), left[0].isoformat(), replace=True)
+    for day in left:
+        run_daily_report(spark, data_root, state_root, report_table, replace(cfg, as_of=day, segment_month=None),
+                         replay=True, summary=summary_on(history, day))
+        finished.commit(spark.createDataFrame([(day,)], "report_date date"), day.isoformat())
     return read_reports(spark, report_table).select(*REPORT_COLUMNS, REPORT_DATE)

@@ -5,8 +5,9 @@ from collections import Counter
 
 import pytest
 
-from dunning.plans import daily_report, jobs
+from dunning.plans import contact_summary, daily_report, jobs
 from dunning.plans.delivery import delivered_list
+from dunning.sources import tables as T
 
 DAYS = [dt.date(2025, 7, 8), dt.date(2025, 7, 9)]
 
@@ -54,3 +55,12 @@ def test_a_stopped_backfill_equals_an_unbroken_one(spark, data_dir, scratch, mon
     run(spark, root, f"{scratch}/whole/state", f"{scratch}/whole/reports",
         daily_report.replace(daily_report.C.DEFAULT_CONFIG, as_of=DAYS[0]), replay=True)
     assert _bag(backfill("whole")) == whole
+
+
+def test_one_pass_over_the_log_gives_the_summary_of_every_day(spark, data_dir):
+    for folder in ("sf0.001", "odd"):
+        log, responses = (T.read_table(spark, f"{data_dir}/{folder}", name) for name in (T.CONTACT_LOG, T.RESPONSE_MAP))
+        history = contact_summary.summary_history(log, responses, DAYS).cache()
+        for day in DAYS:
+            arrived = T.arrived_by(log, T.CONTACT_LOG, day)
+            assert _bag(contact_summary.summary_on(history, day)) == _bag(contact_summary.summarise_contacts(arrived, responses, day))
