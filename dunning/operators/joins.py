@@ -28,22 +28,36 @@ def lookup(df: DataFrame, dim: DataFrame, key: str, dim_key: str | None = None,
 NULL_SLOTS = 1024
 
 
-def join_members(df: DataFrame, members: DataFrame, member_column: str) -> DataFrame:
-    """Left join of ``df`` with rows about members, by ``member_id``; NULL matches NULL.
+DEALT = ("_member", "_slot")
+
 
-    Unidentified rows may be a large share of ``df``. They are dealt over ``NULL_SLOTS`` slots by
-    a hash of the row, and the unidentified rows of ``members`` are copied to every slot, so
-    no task gets all of them. ``members`` should hold few of these, best a single one; its
-    key column is dropped.
+def deal_by_member(df: DataFrame) -> DataFrame:
+    """Add the keys that :func:`join_members` joins by.
+
+    Unidentified rows may be a large share of ``df``, so they are dealt over ``NULL_SLOTS`` slots by
+    a hash of the row. Rows with these keys can go through several member joins and a
+    ``distinct`` with a single shuffle; equal rows have equal keys.
     """
     nobody = F.col("member_id").isNull()
     slot = F.when(nobody, F.pmod(F.xxhash64(*df.columns), F.lit(NULL_SLOTS))).otherwise(-1)
-    left = df.withColumns({"_member": F.coalesce("member_id", F.lit(0)), "_slot": slot})
+    return df.withColumns(dict(zip(DEALT, (F.coalesce("member_id", F.lit(0)), slot))))
+
+
+def join_members(df: DataFrame, members: DataFrame, member_column: str) -> DataFrame:
+    """Left join of ``df`` with rows about members, by ``member_id``; NULL matches NULL.
+
+    The unidentified rows of ``members`` are copied to every slot of :func:`deal_by_member`, so
+    no task gets all of those of ``df``. ``members`` should hold few of these, best a single one; its
+    key column is dropped. The keys stay if ``df`` came with them.
+    """
+    dealt = set(DEALT) <= set(df.columns)
+    left = df if dealt else deal_by_member(df)
     theirs = F.col(member_column)
     slots = F.when(theirs.isNull(), F.sequence(F.lit(0), F.lit(NULL_SLOTS - 1))).otherwise(F.array(F.lit(-1)))
     right = members.withColumn("_slot", F.explode(slots.cast("array<long>"))) \
         .withColumn("_member", F.coalesce(theirs, F.lit(0))).drop(member_column)
-    return left.join(right, ["_member", "_slot"], "left").drop("_member", "_slot")
+    joined = left.join(right, list(DEALT), "left")
+    return joined if dealt else joined.drop(*DEALT)
 
 
 def flag_membership(df: DataFrame, listed: DataFrame, key: str, out: str,

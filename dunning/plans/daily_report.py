@@ -18,6 +18,7 @@ from .. import config as C
 from ..config import ReportConfig
 from ..functions import rules
 from ..operators.enrichment import attach_member_facts, attach_profile, member_facts
+from ..operators.joins import deal_by_member
 from ..operators.portfolio import channel_worklist, classify_accounts, eligible_portfolio
 from ..sources import tables as T
 from ..sources.publish import REPORT_DATE, publish_report, read_reports
@@ -54,9 +55,11 @@ class ReportInputs:
 
 def enriched_portfolio(inputs: ReportInputs, cfg: ReportConfig = C.DEFAULT_CONFIG) -> DataFrame:
     """Eligible lines with classification, contact summary, promise, age, programme
-    and tenure columns, before the whole-row deduplication."""
+    and tenure columns, before the whole-row deduplication.
+
+    They stay dealt by member, so that what follows need not shuffle them again."""
     eligible = eligible_portfolio(inputs.extract, inputs.cohort, cfg)
-    classified = classify_accounts(eligible, inputs.calendar, inputs.segment_risk, cfg)
+    classified = deal_by_member(classify_accounts(eligible, inputs.calendar, inputs.segment_risk, cfg))
     facts = member_facts(inputs.contact_summary, inputs.rosters, inputs.admissions)
     return attach_member_facts(classified, facts, cfg).withColumns({
         "promise_kept": rules.promise_kept(F.col("effective"), F.col("ageing_status")),

@@ -69,3 +69,23 @@ def test_options_for_unidentified_members_relief_and_tenure(spark):
     assert found(share_null_history=False, flag_relief=True, strict_tenure=True) == sorted(
         [(None, "SIN_GESTION", None, "NO", "SI", "NO", 1, first), (1, "PROMESA", 2, "SI", "NO", "NO", 0, first),
          *[(2, "SIN_GESTION", None, "NO", "NO", "SI", None, None)] * 2], key=repr)
+
+
+def test_dealt_rows_are_shuffled_once_for_several_member_joins(spark):
+    from dunning.operators.joins import DEALT, deal_by_member, join_members
+    lines = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (None, "b"), (None, "c")], "member_id long, line string")
+    one = spark.createDataFrame([(1, "x"), (None, "y")], "_who long, first string")
+    two = spark.createDataFrame([(1, "z")], "_who long, second string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        joined = join_members(join_members(deal_by_member(lines), one, "_who").distinct(), two, "_who").drop(*DEALT)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        found = sorted(map(str, joined.collect()))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert plan.count("Exchange hashpartitioning") == 3         # the lines and the two tables joined with them
+    assert found == sorted(str(r) for r in spark.createDataFrame(
+        [(1, "a", "x", "z"), (None, "b", "y", None), (None, "c", "y", None)], joined.schema).collect())
