@@ -64,3 +64,12 @@ def test_one_pass_over_the_log_gives_the_summary_of_every_day(spark, data_dir):
         for day in DAYS:
             arrived = T.arrived_by(log, T.CONTACT_LOG, day)
             assert _bag(contact_summary.summary_on(history, day)) == _bag(contact_summary.summarise_contacts(arrived, responses, day))
+
+
+def test_a_backfill_summarises_the_contact_log_once(spark, data_dir, scratch, monkeypatch):
+    def summarise(*_):
+        raise AssertionError("the whole log is summarised again for a single day")
+
+    monkeypatch.setattr(daily_report, "summarise_contacts", summarise)
+    reports = daily_report.backfill_reports(spark, f"{data_dir}/sf0.001", f"{scratch}/state", f"{scratch}/reports", through=DAYS[1])
+    assert {r.report_date for r in reports.select("report_date").distinct().collect()} == set(DAYS)
