@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from dunning import config as C
 from dunning.plans import contact_summary, daily_report, jobs
 from dunning.plans.delivery import delivered_list
 from dunning.sources import tables as T
@@ -57,13 +58,22 @@ def test_a_stopped_backfill_equals_an_unbroken_one(spark, data_dir, scratch, mon
     assert _bag(backfill("whole")) == whole
 
 
-def test_one_pass_over_the_log_gives_the_summary_of_every_day(spark, data_dir):
-    for folder in ("sf0.001", "odd"):
-        log, responses = (T.read_table(spark, f"{data_dir}/{folder}", name) for name in (T.CONTACT_LOG, T.RESPONSE_MAP))
-        history = contact_summary.summary_history(log, responses, DAYS).cache()
-        for day in DAYS:
-            arrived = T.arrived_by(log, T.CONTACT_LOG, day)
-            assert _bag(contact_summary.summary_on(history, day)) == _bag(contact_summary.summarise_contacts(arrived, responses, day))
+def test_one_pass_over_the_log_gives_the_summary_of_every_day(spark):
+    """The contacts are made up for the test; one comes again on a later day, one only after the last day."""
+    def contact(debtor, date, response, loaded):
+        return debtor, date, None, response, "CALL", None, "PHONE", "agent", None, dt.datetime(2025, 7, loaded, 9)
+
+    log = spark.createDataFrame([
+        contact("1", "07/07/2025", "NO", 7), contact("1", "07/07/2025", "NO", 9), contact("1", "09/07/2025", "PAYS", 9),
+        contact("2", "unknown", "NO", 9), contact("2", "08/07/2025", "PAYS", 8), contact("N/A", "01/07/2025", "?", 1),
+        contact("3", "10/07/2025", "PAYS", 10)], ", ".join(f"{c} string" for c in C.CONTACT_COLUMNS) + ", loaded_at timestamp_ntz")
+    responses = spark.createDataFrame([("PAYS", 1, 1, 1, 1), ("NO", 5, 0, 0, 0)],
+                                      "response string, response_rank int, contacted int, direct_contact int, effective int")
+    history = contact_summary.summary_history(log, responses, DAYS)
+    for day, members in zip(DAYS, (3, 3)):
+        found = _bag(contact_summary.summary_on(history, day))
+        assert found == _bag(contact_summary.summarise_contacts(T.arrived_by(log, T.CONTACT_LOG, day), responses, day))
+        assert found.total() == members
 
 
 def test_a_backfill_summarises_the_contact_log_once(spark, data_dir, scratch, monkeypatch):
